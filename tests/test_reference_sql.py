@@ -4,6 +4,7 @@ run by an embedded engine over the same tables."""
 import pytest
 
 from cinerank.plans import catalog_reports as cr
+from cinerank.plans import content_jobs as cj
 from cinerank.plans import rating_reports as rr
 from tests.compare import assert_same
 from tests.conftest import duck_for, sf_dir
@@ -15,6 +16,9 @@ CASES = [
     (cr.lookup_movies, cr.LOOKUP_MOVIES_SQL),
     (cr.serve_catalog_pages, cr.SERVE_CATALOG_PAGES_SQL),
     (cr.unrated_movies, cr.UNRATED_MOVIES_SQL),
+    (cj.item_text, cj.ITEM_TEXT_SQL),
+    (cj.title_tokens, cj.TITLE_TOKENS_SQL),
+    (cj.content_index_exact, cj.CONTENT_INDEX_EXACT_SQL),
     (rr.liked_ratings, rr.LIKED_RATINGS_SQL),
     (rr.center_ratings, rr.CENTER_RATINGS_SQL),
     (rr.temporal_split, rr.TEMPORAL_SPLIT_SQL),
