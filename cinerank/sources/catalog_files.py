@@ -24,7 +24,7 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.decode(F.col("raw"), "ISO-8859-1"), r"\r\z", "")
     fields = F.split(text, r"\|", -1)
     ident = F.get(fields, 0)
-    item_id = F.when(ident.rlike(r"^[0-9]+\z"), F.try_cast(ident, "bigint"))
+    item_id = F.when(ident.rlike(r"^[0-9]+\z"), ident.try_cast("bigint"))
     flags_ok = F.lit(True)
     for i in FLAG_FIELDS:
         flags_ok = flags_ok & F.get(fields, i).isin("0", "1")

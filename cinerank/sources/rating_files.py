@@ -20,7 +20,7 @@ RATING_FILE_SCHEMA = "file_name STRING, line_no BIGINT, user_id INT, item_id INT
 
 
 def _num(field, pattern):
-    return F.when(field.rlike(pattern), F.try_cast(field, "decimal(38,9)"))
+    return F.when(field.rlike(pattern), field.try_cast("decimal(38,9)"))
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from cinerank.plans import catalog_reports as cr
 from cinerank.plans import content_jobs as cj
+from cinerank.plans import ingest_jobs as ij
 from cinerank.plans import rating_reports as rr
 from tests.compare import assert_same
 from tests.conftest import duck_for, sf_dir
@@ -19,6 +20,8 @@ CASES = [
     (cj.item_text, cj.ITEM_TEXT_SQL),
     (cj.title_tokens, cj.TITLE_TOKENS_SQL),
     (cj.content_index_exact, cj.CONTENT_INDEX_EXACT_SQL),
+    (ij.ingest_rating_files, ij.INGEST_RATING_FILES_SQL),
+    (ij.ratings_upsert, ij.RATINGS_UPSERT_SQL),
     (rr.liked_ratings, rr.LIKED_RATINGS_SQL),
     (rr.center_ratings, rr.CENTER_RATINGS_SQL),
     (rr.temporal_split, rr.TEMPORAL_SPLIT_SQL),
