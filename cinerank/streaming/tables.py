@@ -1,0 +1,55 @@
+"""Versioned result tables written by streaming micro-batches.
+
+Batch ``b`` writes version ``b + 1`` from the newest committed version below
+it and then commits it.  A batch replayed after a failure rewrites the same
+version from the same base, so replays never double count.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cinerank.session import path_exists
+
+
+def committed_versions(spark: SparkSession, root: str) -> DataFrame | None:
+    marker = f"{root}/_versions"
+    if not path_exists(spark, marker):
+        return None
+    return spark.read.parquet(marker)
+
+
+def base_version(spark: SparkSession, root: str, below: int) -> int:
+    """Newest committed version strictly below ``below`` (0 when none)."""
+    v = committed_versions(spark, root)
+    if v is None:
+        return 0
+    return v.where(F.col("version") < below).agg(F.max("version")).first()[0] or 0
+
+
+def current_version(spark: SparkSession, root: str) -> int:
+    v = committed_versions(spark, root)
+    return 0 if v is None else (v.agg(F.max("version")).first()[0] or 0)
+
+
+def read_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    v = current_version(spark, root)
+    if v == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{root}/v={v}")
+
+
+def upsert_version(spark: SparkSession, root: str, updates: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Replace the rows of ``keys`` found in ``updates`` and add new keys."""
+    version = batch_id + 1
+    base = base_version(spark, root, version)
+    if base == 0:
+        merged = updates
+    else:
+        old = spark.read.parquet(f"{root}/v={base}")
+        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    merged.write.mode("overwrite").parquet(f"{root}/v={version}")
+    spark.createDataFrame([(version,)], "version BIGINT").coalesce(1).write.mode("append").parquet(
+        f"{root}/_versions"
+    )
