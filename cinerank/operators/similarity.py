@@ -180,6 +180,15 @@ def top_n_dot(
         F.col("idx").cast("array<int>").alias("idx"),
         F.col("val").cast("array<double>").alias("val"),
     )
+    return score_blocks(left, right, n, dim=dim, exclude_self=exclude_self, positive_only=positive_only)
+
+
+def score_blocks(left: DataFrame, right: DataFrame, n: int, *, dim: int,
+                 exclude_self: bool = False, positive_only: bool = False) -> DataFrame:
+    """Cogroup query rows ``left`` (qb, ib, kind, id, idx, val, other) with item
+    rows ``right`` (qb, ib, id, idx, val) on (qb, ib), keep the top ``n`` per
+    query in each group and merge them into the overall top ``n``.  A query
+    may meet an item in at most one group."""
     scored = (
         left.groupBy("qb", "ib")
         .cogroup(right.groupBy("qb", "ib"))

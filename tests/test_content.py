@@ -182,3 +182,23 @@ def test_fixture_content_recommendations(spark, fixture_tables):
     assert by_user[1] == [(4, 0.0), (5, 0.0)]
     assert by_user[3] == [(5, 0.119883), (4, 0.087431), (1, 0.0)]
     assert 5 not in by_user
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_approx_similar_items_recall(spark, folder):
+    from cinerank.operators.approximate import approx_similar_items
+
+    index = content.fit_content_index(_catalog(spark, folder), 512)
+    index = content.ContentIndex(index.vectors.cache(), index.items.cache(), 512)
+    exact = content.similar_items(index, 10).where(F.col("score") > 0).toPandas()
+    approx = approx_similar_items(index, 10).toPandas()
+    assert (approx.score > 0).all()
+    assert not (approx.seed_id == approx.movie_id).any()
+    scores = {(r.seed_id, r.movie_id): r.score for r in exact.itertuples()}
+    truth = exact.groupby("seed_id").movie_id.apply(set)
+    got = approx.groupby("seed_id").movie_id.apply(set)
+    recall = np.mean([len(truth[s] & got.get(s, set())) / len(truth[s]) for s in truth.index])
+    assert recall >= 0.9
+    for r in approx.itertuples():
+        if (r.seed_id, r.movie_id) in scores:
+            assert abs(scores[(r.seed_id, r.movie_id)] - r.score) <= 1e-6
