@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.operators.content import ContentIndex, item_vectors
-from cinerank.operators.similarity import score_blocks, top_n_dot
+from cinerank.operators.similarity import VECTOR, dense_long_vectors, score_blocks, top_n_dot
 
 
 def _dense_array(dim: int):
@@ -27,12 +27,22 @@ def _dense_array(dim: int):
     return F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.coalesce(F.element_at(m, i), F.lit(0.0)))
 
 
+def sparse_rows(index: ContentIndex) -> DataFrame:
+    """One row per movie with sorted feature indices and weights (for k-means)."""
+    packed = index.vectors.groupBy("movie_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("feature").cast("int").alias("f"),
+                                             F.col("weight").cast("double").alias("w")))).alias("_fw"))
+    return packed.select(F.col("movie_id").cast("long").alias("id"), F.col("_fw.f").alias("idx"),
+                         F.col("_fw.w").alias("val"))
+
+
 def approx_similar_items(index: ContentIndex, n: int = 10, *, clusters: int | None = None,
                          probes: int | None = None, seed: int = 42, query_block: int = 1024) -> DataFrame:
     """Up to ``n`` other movies per seed with a positive score (seed_id, rank,
     movie_id, score rounded to 6 places), searching only probed clusters."""
     dim = index.num_features
-    vectors = item_vectors(index).where(F.size("idx") > 0)
+    nonzero = index.vectors.select("movie_id").distinct()
+    vectors = sparse_rows(index).join(nonzero.select(F.col("movie_id").alias("id")), "id", "left_semi")
     n_items = vectors.count()
     spark = index.vectors.sparkSession
     if n_items == 0:
@@ -43,26 +53,30 @@ def approx_similar_items(index: ContentIndex, n: int = 10, *, clusters: int | No
     feats = vectors.withColumn("features", array_to_vector(_dense_array(dim)))
     model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=20, featuresCol="features").fit(feats)
     assigned = model.transform(feats).select("id", "idx", "val", F.col("prediction").cast("long").alias("cluster"))
-    centroids = spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "id BIGINT, val ARRAY<DOUBLE>"
-    ).select("id", F.lit(None).cast("array<int>").alias("idx"), "val")
-    probe = top_n_dot(vectors, centroids, p, dim=dim).select(F.col("qid").alias("id"), F.col("item_id").alias("cluster"))
+    # k centroids of dim numbers: a table bounded by the cluster count
+    centroids = dense_long_vectors(spark.createDataFrame(
+        [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "id BIGINT, features ARRAY<DOUBLE>"
+    ))
+    long_items = item_vectors(index).join(nonzero.select(F.col("movie_id").alias("id")), "id", "left_semi")
+    probe = top_n_dot(long_items, centroids, p, dim=dim).select(
+        F.col("qid").alias("id"), F.col("item_id").alias("cluster"))
     per_cluster = max(1, math.ceil(n_items * p / k))
     qb = max(1, math.ceil(per_cluster / query_block))
-    seeds = vectors.select(F.col("id").alias("sid"), F.col("idx").alias("sidx"), F.col("val").alias("sval"))
+    seeds = long_items.select(F.col("id").alias("sid"), F.col("f").alias("sf"), F.col("w").alias("sw"))
     left = seeds.join(probe, seeds["sid"] == probe["id"]).select(
         F.pmod(F.xxhash64("sid"), F.lit(qb)).alias("qb"),
         F.col("cluster").alias("ib"),
-        F.lit(0).alias("kind"),
-        F.col("sid").alias("id"), F.col("sidx").alias("idx"), F.col("sval").alias("val"),
-        F.lit(None).cast("long").alias("other"),
+        F.lit(VECTOR).alias("kind"),
+        F.col("sid").alias("id"), F.col("sf").alias("f"), F.col("sw").alias("w"),
     )
-    right = assigned.select(
+    clusters_of = assigned.select(F.col("id").alias("cid"), F.col("cluster").alias("ccl"))
+    members = long_items.select(F.col("id").alias("mid"), F.col("f").alias("mf"), F.col("w").alias("mw"))
+    right = members.join(clusters_of, members["mid"] == clusters_of["cid"]).select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(qb - 1).cast("long"))).alias("qb"),
-        F.col("cluster").alias("ib"),
-        "id", "idx", "val",
+        F.col("ccl").alias("ib"),
+        F.col("mid").alias("id"), F.col("mf").alias("f"), F.col("mw").alias("w"),
     )
-    top = score_blocks(left, right, n, dim=dim, exclude_self=True, positive_only=True)
+    top = score_blocks(left, right, n, dim=dim, groups=qb * k, exclude_self=True, positive_only=True)
     return top.select(
         F.col("qid").alias("seed_id"), "rank", F.col("item_id").alias("movie_id"), F.round("score", 6).alias("score")
     )

@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators.similarity import top_n_dot
+from cinerank.operators.similarity import dense_long_vectors, top_n_dot
 
 INT_MAX = 2_147_483_647
 INT_MIN = -2_147_483_648
@@ -84,9 +84,7 @@ def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
 
 
 def _vectors(model: ALSModel, side: str) -> DataFrame:
-    return factors(model, side).select(
-        "id", F.lit(None).cast("array<int>").alias("idx"), F.col("features").cast("array<double>").alias("val")
-    )
+    return dense_long_vectors(factors(model, side))
 
 
 def recommend(model: ALSModel, n: int = 10, *, users: DataFrame | None = None,
@@ -97,9 +95,10 @@ def recommend(model: ALSModel, n: int = 10, *, users: DataFrame | None = None,
     removes pairs (for example already rated movies) before the cut.  Returns
     user_id, rank, item_id, als_score (FLOAT), ties broken by item id.
     """
-    q = _vectors(model, "user")
+    q = factors(model, "user")
     if users is not None:
         q = q.join(users.select(F.col("user_id").cast("bigint").alias("id")).distinct(), "id", "left_semi")
+    q = dense_long_vectors(q)
     ex = None
     if exclude is not None:
         ex = exclude.select(F.col("user_id").cast("bigint").alias("qid"),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import features as feat
 from cinerank.operators.prepare import LIKE_THRESHOLD
-from cinerank.operators.similarity import sparse_vectors, top_n_dot
-from cinerank.session import path_exists
+from cinerank.operators.similarity import long_vectors, top_n_dot
+from cinerank.session import materialize, path_exists
 
 
 @dataclass
@@ -65,8 +65,9 @@ def fit_content_index(catalog: DataFrame, num_features: int | None = 512, *,
     tf = feat.term_frequencies(texts, num_features)
     n_docs = catalog.agg(F.count(F.lit(1)).alias("n_docs"))
     weighted = feat.tf_idf(tf, n_docs, bounded_features=num_features is not None)
-    vectors = feat.l2_normalize(weighted, "movie_id")
-    return ContentIndex(vectors, catalog.select("movie_id", "title"), num_features, split_genres)
+    vectors = materialize(feat.l2_normalize(weighted, "movie_id"), "index-vectors")
+    items = materialize(catalog.select("movie_id", "title"), "index-items")
+    return ContentIndex(vectors, items, num_features, split_genres)
 
 
 def _dim(index: ContentIndex) -> int:
@@ -76,8 +77,8 @@ def _dim(index: ContentIndex) -> int:
 
 
 def item_vectors(index: ContentIndex) -> DataFrame:
-    """One row per indexed movie: id, idx, val (empty for zero vectors)."""
-    return sparse_vectors(index.vectors, "movie_id", index.items)
+    """Scorer rows (id, f, w) of every indexed movie, zero vectors included."""
+    return long_vectors(index.vectors, "movie_id", index.items)
 
 
 def user_profiles(ratings: DataFrame, index: ContentIndex,
@@ -127,9 +128,8 @@ def similar_items(index: ContentIndex, n: int = 10, seeds: DataFrame | None = No
     movie_id, title, score rounded to 6 places).  Seeds default to every
     indexed movie; zero-score movies fill short lists."""
     items = item_vectors(index)
-    queries = items if seeds is None else items.join(
-        seeds.select(F.col("movie_id").alias("id")).distinct(), "id", "left_semi"
-    )
+    queries = items if seeds is None else long_vectors(
+        index.vectors, "movie_id", seeds.select("movie_id").distinct().join(index.items, "movie_id", "left_semi"))
     top = top_n_dot(queries, items, n, dim=_dim(index), exclude_self=True)
     return _ranked(top, index, "seed_id")
 
@@ -140,11 +140,7 @@ def content_recommend(history: DataFrame, index: ContentIndex, n: int = 10,
     profile.  ``history`` (user_id, item_id, rating) gives both the likes and
     the seen set; every movie the user rated is excluded."""
     users = profile_users(history, index, threshold)
-    profiles = sparse_vectors(
-        user_profiles(history, index, threshold).withColumnRenamed("user_id", "uid"),
-        "uid",
-        users.withColumnRenamed("user_id", "uid"),
-    )
+    profiles = long_vectors(user_profiles(history, index, threshold), "user_id", users)
     seen = history.select(F.col("user_id").alias("qid"), "item_id").distinct()
     seen = seen.join(users.select(F.col("user_id").alias("qid")), "qid", "left_semi")
     top = top_n_dot(profiles, item_vectors(index), n, dim=_dim(index), exclude=seen)

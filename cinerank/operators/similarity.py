@@ -1,12 +1,12 @@
 """Exact top-n by dot product between a query table and an item table.
 
-Both sides are sparse vectors (``idx`` array of feature indices, ``val`` array
-of weights; dense vectors pass ``idx`` as null).  Queries are hashed into
-blocks of about ``query_block`` rows and items into blocks of about
-``item_block`` rows; each query block meets each item block in one cogrouped
-task, which scores the block pair with one matrix product in NumPy, removes
-excluded pairs and emits only its top ``n`` per query.  A final ranking over at
-most ``n`` candidates per item block picks the overall top ``n``.
+Vectors travel in long form: one row per (id, feature, weight) non-zero,
+which Arrow hands to pandas as plain numeric columns.  Queries are hashed into
+blocks of about ``query_block`` ids and items into blocks of about
+``item_block`` ids; each query block meets each item block in one cogrouped
+task, which scores the block pair at once in NumPy, removes excluded pairs and
+emits only its top ``n`` per query.  A final ranking over at most ``n``
+candidates per item block picks the overall top ``n``.
 
 Memory per task is bounded by the block sizes, never by the catalog or the
 number of users, and no score matrix row is ever written out.  Ranking uses the
@@ -23,30 +23,64 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_OUT_SCHEMA = "qid BIGINT, item_id BIGINT, score DOUBLE, skey DOUBLE"
+from cinerank.session import materialize
 
+_OUT_SCHEMA = "qid BIGINT, item_id BIGINT, score DOUBLE, skey DOUBLE"
 
-def _dense(idx: pd.Series, val: pd.Series, dim: int) -> np.ndarray:
-    n = len(val)
-    out = np.zeros((n, dim), dtype=np.float64)
-    if n == 0:
-        return out
-    vals = [np.asarray(v, dtype=np.float64) if v is not None else np.zeros(0) for v in val]
-    if idx is None or idx.isna().all():
-        lens = np.fromiter((len(v) for v in vals), dtype=np.int64, count=n)
-        if lens.sum() == 0:
-            return out
-        rows = np.repeat(np.arange(n), lens)
-        cols = np.concatenate([np.arange(len(v)) for v in vals])
+# Row kinds on the query side of a block.
+VECTOR, EXCLUDED = 0, 1
+# Feature value marking an id row (present even when its vector is zero).
+ID_ROW = -1
+
+MAX_SCORING_TASKS = 20_000
+
+
+def _matrix(ids: np.ndarray, f: np.ndarray, w: np.ndarray, dim: int):
+    """Sorted unique ids and their dense (ids x dim) matrix from long rows."""
+    uid = np.unique(ids)
+    m = np.zeros((len(uid), dim), dtype=np.float64)
+    keep = f >= 0
+    m[np.searchsorted(uid, ids[keep]), f[keep]] = w[keep]
+    return uid, m
+
+
+def _padded(ids: np.ndarray, f: np.ndarray, w: np.ndarray):
+    """Sorted unique ids with their non-zeros as padded (ids x width) arrays."""
+    keep = f >= 0
+    uid = np.unique(ids)
+    ids, f, w = ids[keep], f[keep], w[keep]
+    row = np.searchsorted(uid, ids)
+    order = np.argsort(row, kind="stable")
+    row, f, w = row[order], f[order], w[order]
+    counts = np.bincount(row, minlength=len(uid))
+    width = max(int(counts.max()) if len(counts) else 0, 1)
+    starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
+    pos = np.arange(len(row)) - starts[row]
+    pi = np.zeros((len(uid), width), dtype=np.int64)
+    pv = np.zeros((len(uid), width), dtype=np.float64)
+    pi[row, pos] = f
+    pv[row, pos] = w
+    return uid, pi, pv
+
+
+def _top_per_row(key: np.ndarray, k: int):
+    """(rows, cols) of the best ``k`` finite keys per row: key descending, then
+    column ascending (columns are in item-id order)."""
+    nq, ni = key.shape
+    if k < ni:
+        kth = -np.partition(-key, k - 1, axis=1)[:, k - 1]
+        cand = key >= kth[:, None]
     else:
-        idxs = [np.asarray(i, dtype=np.int64) if i is not None else np.zeros(0, np.int64) for i in idx]
-        lens = np.fromiter((len(i) for i in idxs), dtype=np.int64, count=n)
-        if lens.sum() == 0:
-            return out
-        rows = np.repeat(np.arange(n), lens)
-        cols = np.concatenate(idxs)
-    out[rows, cols] = np.concatenate(vals)
-    return out
+        cand = np.ones_like(key, dtype=bool)
+    cand &= np.isfinite(key)
+    r, c = np.nonzero(cand)
+    kv = key[r, c]
+    order = np.lexsort((c, -kv, r))
+    r, c = r[order], c[order]
+    starts = np.searchsorted(r, np.arange(nq))
+    pos = np.arange(len(r)) - starts[r]
+    keep = pos < k
+    return r[keep], c[keep]
 
 
 def _block_scorer(dim: int, n: int, exclude_self: bool, positive_only: bool):
@@ -56,71 +90,70 @@ def _block_scorer(dim: int, n: int, exclude_self: bool, positive_only: bool):
     )
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        q = left[left["kind"] == 0]
-        if q.empty or right.empty:
+        kind = left["kind"].to_numpy()
+        vec = left[kind == VECTOR]
+        if vec.empty or right.empty:
             return empty
-        right = right.sort_values("id", kind="stable")
-        qids = q["id"].to_numpy(dtype=np.int64)
-        iids = right["id"].to_numpy(dtype=np.int64)
-        s = _dense(q["idx"], q["val"], dim) @ _dense(right["idx"], right["val"], dim).T
+        qids, qm = _matrix(vec["id"].to_numpy(np.int64), vec["f"].to_numpy(np.int64),
+                           vec["w"].to_numpy(np.float64), dim)
+        r_ids = right["id"].to_numpy(np.int64)
+        r_f = right["f"].to_numpy(np.int64)
+        r_w = right["w"].to_numpy(np.float64)
+        iids, pi, pv = _padded(r_ids, r_f, r_w)
+        if pi.shape[1] * 8 >= dim:
+            s = qm @ _matrix(r_ids, r_f, r_w, dim)[1].T
+        else:
+            s = np.zeros((len(qids), len(iids)), dtype=np.float64)
+            for j in range(pi.shape[1]):
+                s += qm[:, pi[:, j]] * pv[:, j]
         key = np.round(s, 9)
-        excl = left[left["kind"] == 1]
+        excl = left[kind == EXCLUDED]
         if not excl.empty:
-            r = pd.Index(qids).get_indexer(excl["id"].to_numpy(dtype=np.int64))
-            c = pd.Index(iids).get_indexer(excl["other"].to_numpy(dtype=np.int64))
-            ok = (r >= 0) & (c >= 0)
-            key[r[ok], c[ok]] = -np.inf
+            rq = np.searchsorted(qids, excl["id"].to_numpy(np.int64))
+            ci = np.searchsorted(iids, excl["f"].to_numpy(np.int64))
+            ok = (rq < len(qids)) & (ci < len(iids))
+            ok[ok] &= (qids[rq[ok]] == excl["id"].to_numpy(np.int64)[ok]) & (
+                iids[ci[ok]] == excl["f"].to_numpy(np.int64)[ok])
+            key[rq[ok], ci[ok]] = -np.inf
         if exclude_self:
-            c = pd.Index(iids).get_indexer(qids)
-            ok = c >= 0
-            key[np.nonzero(ok)[0], c[ok]] = -np.inf
+            ci = np.searchsorted(iids, qids)
+            ok = ci < len(iids)
+            ok[ok] &= iids[ci[ok]] == qids[ok]
+            key[np.nonzero(ok)[0], ci[ok]] = -np.inf
         if positive_only:
             key[s <= 0] = -np.inf
-        k = min(n, len(iids))
-        if k < len(iids):
-            # the k-th best key per row; every column at least that good is a
-            # candidate, so ties at the cut are all kept before the exact sort
-            kth = -np.partition(-key, k - 1, axis=1)[:, k - 1]
-            cand = key >= kth[:, None]
-        else:
-            cand = np.ones_like(key, dtype=bool)
-        out_q, out_i, out_s, out_k = [], [], [], []
-        for row in range(len(qids)):
-            cols = np.nonzero(cand[row])[0]
-            kv = key[row, cols]
-            order = np.lexsort((cols, -kv))[:k]
-            cols, kv = cols[order], kv[order]
-            fin = np.isfinite(kv)
-            cols, kv = cols[fin], kv[fin]
-            out_q.append(np.full(len(cols), qids[row], dtype=np.int64))
-            out_i.append(iids[cols])
-            out_s.append(s[row, cols])
-            out_k.append(kv)
-        if not out_q:
-            return empty
-        return pd.DataFrame(
-            {"qid": np.concatenate(out_q), "item_id": np.concatenate(out_i),
-             "score": np.concatenate(out_s), "skey": np.concatenate(out_k)}
-        )
+        r, c = _top_per_row(key, min(n, len(iids)))
+        return pd.DataFrame({"qid": qids[r], "item_id": iids[c], "score": s[r, c], "skey": key[r, c]})
 
     return score
 
 
-def sparse_vectors(long_form: DataFrame, key: str, ids: DataFrame | None = None,
-                   feature: str = "feature", weight: str = "weight") -> DataFrame:
-    """Long form (key, feature, weight) to one row per key with ``idx``/``val``
-    arrays, sorted by feature.  Ids in ``ids`` without rows get empty arrays."""
-    packed = long_form.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(feature).cast("int").alias("f"),
-                                             F.col(weight).cast("double").alias("w")))).alias("_fw")
-    ).select(F.col(key).alias("id"), F.col("_fw.f").alias("idx"), F.col("_fw.w").alias("val"))
-    if ids is None:
-        return packed
-    return ids.select(F.col(key).alias("id")).join(packed, "id", "left").select(
-        "id",
-        F.coalesce("idx", F.array().cast("array<int>")).alias("idx"),
-        F.coalesce("val", F.array().cast("array<double>")).alias("val"),
+def long_vectors(long_form: DataFrame, key: str, ids: DataFrame | None = None,
+                 feature: str = "feature", weight: str = "weight") -> DataFrame:
+    """(id, f, w) rows for the scorer: every non-zero plus one id row per key
+    (so zero vectors take part).  ``ids`` lists every key to include."""
+    nz = long_form.select(
+        F.col(key).cast("long").alias("id"), F.col(feature).cast("long").alias("f"),
+        F.col(weight).cast("double").alias("w"),
+    )
+    base = ids if ids is not None else long_form
+    marks = base.select(F.col(key).cast("long").alias("id")).distinct().select(
+        "id", F.lit(ID_ROW).cast("long").alias("f"), F.lit(0.0).alias("w")
     )
+    if ids is not None:
+        nz = nz.join(marks.select("id"), "id", "left_semi")
+    return nz.unionByName(marks)
+
+
+def dense_long_vectors(vectors: DataFrame, id_col: str = "id", array_col: str = "features") -> DataFrame:
+    """(id, f, w) rows from an array column of dense vectors, plus id rows."""
+    nz = vectors.select(
+        F.col(id_col).cast("long").alias("id"), F.posexplode(array_col).alias("f", "w")
+    ).select("id", F.col("f").cast("long"), F.col("w").cast("double"))
+    marks = vectors.select(
+        F.col(id_col).cast("long").alias("id"), F.lit(ID_ROW).cast("long").alias("f"), F.lit(0.0).alias("w")
+    )
+    return nz.unionByName(marks)
 
 
 def top_n_dot(
@@ -134,61 +167,56 @@ def top_n_dot(
     positive_only: bool = False,
     query_block: int = 1024,
     item_block: int = 4096,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Top ``n`` items per query by dot product.
 
-    ``queries`` and ``items``: (id, idx, val).  ``exclude``: (qid, item_id)
-    pairs that may not be returned.  Returns qid, rank, item_id, score (raw
-    double) ranked by score rounded to 9 places descending, then item id.
-    The two counts size the blocks; they are aggregates, not collected data.
+    ``queries`` and ``items``: (id, f, w) rows as made by :func:`long_vectors`.
+    ``exclude``: (qid, item_id) pairs that may not be returned.  Returns qid,
+    rank, item_id, score (raw double) ranked by score rounded to 9 places
+    descending, then item id.  The id counts size the blocks; with
+    ``checkpoint`` both inputs are written once first, so counting and
+    scoring do not run their upstream plans twice.
     """
-    n_q = queries.count()
-    n_i = items.count()
+    if checkpoint:
+        queries, items = materialize(queries, "queries"), materialize(items, "items")
+    n_q = queries.where(F.col("f") == ID_ROW).count()
+    n_i = items.where(F.col("f") == ID_ROW).count()
     if n_q == 0 or n_i == 0 or n <= 0:
         spark = queries.sparkSession
         return spark.createDataFrame([], "qid BIGINT, rank INT, item_id BIGINT, score DOUBLE")
     qb = max(1, math.ceil(n_q / query_block))
     ib = max(1, math.ceil(n_i / item_block))
     q_block = F.pmod(F.xxhash64("id"), F.lit(qb))
-    i_block = F.pmod(F.xxhash64("id"), F.lit(ib))
-    left = queries.select(
-        q_block.alias("qb"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ib - 1).cast("long"))).alias("ib"),
-        F.lit(0).alias("kind"),
-        F.col("id").cast("long").alias("id"),
-        F.col("idx").cast("array<int>").alias("idx"),
-        F.col("val").cast("array<double>").alias("val"),
-        F.lit(None).cast("long").alias("other"),
-    )
+    all_ib = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ib - 1).cast("long")))
+    left = queries.select(q_block.alias("qb"), all_ib.alias("ib"), F.lit(VECTOR).alias("kind"), "id", "f", "w")
     if exclude is not None:
-        ex = exclude.select(F.col("qid").alias("id"), F.col("item_id").alias("other"))
-        left = left.unionByName(
-            ex.select(
-                q_block.alias("qb"),
-                F.pmod(F.xxhash64("other"), F.lit(ib)).alias("ib"),
-                F.lit(1).alias("kind"),
-                F.col("id").cast("long").alias("id"),
-                F.lit(None).cast("array<int>").alias("idx"),
-                F.lit(None).cast("array<double>").alias("val"),
-                F.col("other").cast("long").alias("other"),
-            )
-        )
-    right = items.select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(qb - 1).cast("long"))).alias("qb"),
-        i_block.alias("ib"),
-        F.col("id").cast("long").alias("id"),
-        F.col("idx").cast("array<int>").alias("idx"),
-        F.col("val").cast("array<double>").alias("val"),
-    )
-    return score_blocks(left, right, n, dim=dim, exclude_self=exclude_self, positive_only=positive_only)
-
-
-def score_blocks(left: DataFrame, right: DataFrame, n: int, *, dim: int,
+        ex = exclude.select(F.col("qid").cast("long").alias("id"), F.col("item_id").cast("long").alias("f"))
+        left = left.unionByName(ex.select(
+            q_block.alias("qb"), F.pmod(F.xxhash64("f"), F.lit(ib)).alias("ib"),
+            F.lit(EXCLUDED).alias("kind"), "id", "f", F.lit(None).cast("double").alias("w"),
+        ))
+    all_qb = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(qb - 1).cast("long")))
+    right = items.select(all_qb.alias("qb"), F.pmod(F.xxhash64("id"), F.lit(ib)).alias("ib"), "id", "f", "w")
+    return score_blocks(left, right, n, dim=dim, groups=qb * ib,
+                        exclude_self=exclude_self, positive_only=positive_only)
+
+
+def score_blocks(left: DataFrame, right: DataFrame, n: int, *, dim: int, groups: int,
                  exclude_self: bool = False, positive_only: bool = False) -> DataFrame:
-    """Cogroup query rows ``left`` (qb, ib, kind, id, idx, val, other) with item
-    rows ``right`` (qb, ib, id, idx, val) on (qb, ib), keep the top ``n`` per
-    query in each group and merge them into the overall top ``n``.  A query
-    may meet an item in at most one group."""
+    """Cogroup query rows ``left`` (qb, ib, kind, id, f, w) with item rows
+    ``right`` (qb, ib, id, f, w) on (qb, ib), keep the top ``n`` per query in
+    each group and merge them into the overall top ``n``.  A query may meet
+    an item in at most one group.
+
+    Scoring is CPU-bound while its input is small in bytes, so both sides are
+    hash-partitioned on the block key into about one partition per group
+    (``groups``, capped): an explicit partition count is kept by adaptive
+    execution, which would otherwise merge the groups into a few tasks.
+    """
+    parts = max(1, min(groups, MAX_SCORING_TASKS))
+    left = left.repartition(parts, "qb", "ib")
+    right = right.repartition(parts, "qb", "ib")
     scored = (
         left.groupBy("qb", "ib")
         .cogroup(right.groupBy("qb", "ib"))

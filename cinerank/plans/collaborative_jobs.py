@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import collaborative, evaluation, prepare
 from cinerank.operators.quality import MAX_N, request_parameters
-from cinerank.session import new_path
+from cinerank.session import materialize, new_path
 from cinerank.sources.tables import read_table, valid_ratings
 
 SWEEP_RANKS = (5, 10, 15, 20, 30)
 
 
 def ratings_and_split(spark: SparkSession, data_dir: str):
-    """(valid ratings, split rows) with the oldest 20% of each user held out."""
-    ratings = valid_ratings(read_table(spark, data_dir, "user_ratings"))
-    return ratings, prepare.temporal_split(ratings, 0.8, holdout="oldest")
+    """(valid ratings, split rows) with the oldest 20% of each user held out.
+    Both are materialized once: every model job reads them several times."""
+    ratings = materialize(valid_ratings(read_table(spark, data_dir, "user_ratings")), "ratings")
+    return ratings, materialize(prepare.temporal_split(ratings, 0.8, holdout="oldest"), "split")
 
 
 def fitted(spark: SparkSession, data_dir: str, max_iter: int = 15, rank: int = 20):

@@ -40,3 +40,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as a Parquet table under the shared folder and return
+    a frame that reads it back, cutting the lineage.  Used where one result
+    feeds several jobs (block sizing and scoring, model fitting and scoring),
+    and so a lost executor recomputes from the written table, not from the scan."""
+    spark = df.sparkSession
+    path = new_path(spark, f"stage-{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinerank.operators import content, features
-from cinerank.operators.similarity import sparse_vectors, top_n_dot
+from cinerank.operators.similarity import long_vectors, top_n_dot
 from cinerank.sources.tables import catalog, read_table, valid_ratings
 from tests.conftest import sf_dir
 
@@ -119,18 +119,35 @@ def test_content_recommend_matches_brute_force(spark):
 
 def test_blocked_scorer_independent_of_block_sizes(spark):
     rng = np.random.default_rng(7)
-    q = [(i, [int(x) for x in sorted(rng.choice(16, 4, replace=False))], [float(x) for x in rng.random(4)]) for i in range(40)]
-    it = [(100 + j, [int(x) for x in sorted(rng.choice(16, 3, replace=False))], [float(x) for x in rng.random(3)]) for j in range(30)]
-    it.append((999, [], []))
-    schema = "id BIGINT, idx ARRAY<INT>, val ARRAY<DOUBLE>"
-    qdf = spark.createDataFrame(q, schema)
-    idf = spark.createDataFrame(it, schema)
+    rows = []
+    for i in range(40):
+        for f in sorted(rng.choice(16, 4, replace=False)):
+            rows.append((i, int(f), float(rng.random())))
+    items = []
+    for j in range(30):
+        for f in sorted(rng.choice(16, 3, replace=False)):
+            items.append((100 + j, int(f), float(rng.random())))
+    schema = "id BIGINT, feature INT, weight DOUBLE"
+    qdf = long_vectors(spark.createDataFrame(rows, schema), "id")
+    ids = spark.createDataFrame([(100 + j,) for j in range(30)] + [(999,)], "id BIGINT")
+    idf = long_vectors(spark.createDataFrame(items, schema), "id", ids)
     ex = spark.createDataFrame([(0, 100), (0, 101), (5, 999)], "qid BIGINT, item_id BIGINT")
     one = top_n_dot(qdf, idf, 7, dim=16, exclude=ex).toPandas().sort_values(["qid", "rank"])
     many = top_n_dot(qdf, idf, 7, dim=16, exclude=ex, query_block=3, item_block=4).toPandas().sort_values(["qid", "rank"])
     assert one[["qid", "rank", "item_id"]].values.tolist() == many[["qid", "rank", "item_id"]].values.tolist()
     assert not ((one.qid == 0) & one.item_id.isin([100, 101])).any()
     assert len(one) == 40 * 7
+    q = {}
+    for i, f, w in rows:
+        q.setdefault(i, np.zeros(16))[f] = w
+    it = {j: np.zeros(16) for j in range(100, 130)}
+    it[999] = np.zeros(16)
+    for j, f, w in items:
+        it[j][f] = w
+    for qid, grp in one.groupby("qid"):
+        banned = {100, 101} if qid == 0 else ({999} if qid == 5 else set())
+        cand = sorted((j for j in it if j not in banned), key=lambda j: (-round(float(q[qid] @ it[j]), 9), j))
+        assert list(grp.item_id) == cand[:7]
 
 
 # The small in-memory fixture: five movies and ten ratings (made up for the test).
