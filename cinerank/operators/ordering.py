@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.session import materialize
+
 # Keys with more rows than this are numbered on the range-partitioned path.
 HEAVY_GROUP_ROWS = 2_000_000
 
@@ -55,12 +57,18 @@ def number_within_groups(
     pos: str = "pos",
     size: str = "group_size",
     heavy_rows: int = HEAVY_GROUP_ROWS,
+    write_input: bool = True,
 ) -> DataFrame:
     """Add ``pos`` (1-based position in ``order`` within ``key``) and ``size``.
 
     ``order`` must be a total order within a key (end it with a unique column),
-    so positions are deterministic and survive task retries.
+    so positions are deterministic and survive task retries.  The input feeds
+    four branches (sizes, light rows, heavy rows, offsets); with
+    ``write_input`` it is written once first so its upstream plan (often a
+    de-duplicating shuffle) runs once instead of once per branch.
     """
+    if write_input:
+        df = materialize(df, "numbering-input")
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(size))
     heavy = counts.where(F.col(size) > heavy_rows).select(key)
     # At most total_rows / heavy_rows keys can be heavy: a bounded broadcast.

@@ -36,6 +36,7 @@ def temporal_split(
     *,
     holdout: str = "oldest",
     heavy_rows: int = HEAVY_GROUP_ROWS,
+    write_input: bool = True,
 ) -> DataFrame:
     """Number each user's ratings in time order and label them train or test.
 
@@ -44,7 +45,8 @@ def temporal_split(
     numbers oldest first and holds out the newest, the sound choice for
     forward-looking evaluation.  Row k of n is train when k <= floor(ratio * n),
     computed in exact decimals; a one-rating user is test only.
-    Adds ``pos``, ``n_user`` and ``split``.
+    Adds ``pos``, ``n_user`` and ``split``.  ``write_input=False`` skips
+    writing the input first, for inputs that are already a written table.
     """
     if holdout == "oldest":
         order = [F.col("ts").desc(), F.col("item_id").asc(), F.col("event_id").asc()]
@@ -53,7 +55,8 @@ def temporal_split(
     else:
         raise ValueError(f"holdout must be 'oldest' or 'newest', not {holdout!r}")
     numbered = number_within_groups(
-        ratings, "user_id", order, pos="pos", size="n_user", heavy_rows=heavy_rows
+        ratings, "user_id", order, pos="pos", size="n_user", heavy_rows=heavy_rows,
+        write_input=write_input,
     )
     cut = F.floor(F.lit(Decimal(str(ratio))) * F.col("n_user"))
     return numbered.withColumn(

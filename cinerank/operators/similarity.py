@@ -44,25 +44,6 @@ def _matrix(ids: np.ndarray, f: np.ndarray, w: np.ndarray, dim: int):
     return uid, m
 
 
-def _padded(ids: np.ndarray, f: np.ndarray, w: np.ndarray):
-    """Sorted unique ids with their non-zeros as padded (ids x width) arrays."""
-    keep = f >= 0
-    uid = np.unique(ids)
-    ids, f, w = ids[keep], f[keep], w[keep]
-    row = np.searchsorted(uid, ids)
-    order = np.argsort(row, kind="stable")
-    row, f, w = row[order], f[order], w[order]
-    counts = np.bincount(row, minlength=len(uid))
-    width = max(int(counts.max()) if len(counts) else 0, 1)
-    starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-    pos = np.arange(len(row)) - starts[row]
-    pi = np.zeros((len(uid), width), dtype=np.int64)
-    pv = np.zeros((len(uid), width), dtype=np.float64)
-    pi[row, pos] = f
-    pv[row, pos] = w
-    return uid, pi, pv
-
-
 def _top_per_row(key: np.ndarray, k: int):
     """(rows, cols) of the best ``k`` finite keys per row: key descending, then
     column ascending (columns are in item-id order)."""
@@ -96,16 +77,11 @@ def _block_scorer(dim: int, n: int, exclude_self: bool, positive_only: bool):
             return empty
         qids, qm = _matrix(vec["id"].to_numpy(np.int64), vec["f"].to_numpy(np.int64),
                            vec["w"].to_numpy(np.float64), dim)
-        r_ids = right["id"].to_numpy(np.int64)
-        r_f = right["f"].to_numpy(np.int64)
-        r_w = right["w"].to_numpy(np.float64)
-        iids, pi, pv = _padded(r_ids, r_f, r_w)
-        if pi.shape[1] * 8 >= dim:
-            s = qm @ _matrix(r_ids, r_f, r_w, dim)[1].T
-        else:
-            s = np.zeros((len(qids), len(iids)), dtype=np.float64)
-            for j in range(pi.shape[1]):
-                s += qm[:, pi[:, j]] * pv[:, j]
+        iids, im = _matrix(right["id"].to_numpy(np.int64), right["f"].to_numpy(np.int64),
+                           right["w"].to_numpy(np.float64), dim)
+        # one dense BLAS product per block pair: far faster than any sparse
+        # gather at these block sizes, with memory bounded by the blocks
+        s = qm @ im.T
         key = np.round(s, 9)
         excl = left[kind == EXCLUDED]
         if not excl.empty:

@@ -52,3 +52,18 @@ CASES = [
 def test_job_matches_reference_sql(spark, folder, job, sql):
     d = sf_dir(folder)
     assert_same(job(spark, d), duck_for(d).sql(sql))
+
+
+def test_heavy_user_path_matches_window(spark):
+    """Users above the heavy threshold are numbered on the range-partitioned
+    path; the result must equal the plain per-user window."""
+    from pyspark.sql import functions as F
+
+    from cinerank.operators.prepare import temporal_split
+    from cinerank.sources.tables import read_table, valid_ratings
+
+    ratings = valid_ratings(read_table(spark, sf_dir("odd"), "user_ratings"))
+    plain = temporal_split(ratings, heavy_rows=10**12).select("event_id", "pos", "n_user", "split")
+    heavy = temporal_split(ratings, heavy_rows=3).select("event_id", "pos", "n_user", "split")
+    assert heavy.where(F.col("n_user") > 3).count() > 0
+    assert sorted(plain.collect()) == sorted(heavy.collect())
