@@ -7,6 +7,9 @@ the same cogrouped block scorer as the exact search.  Work drops from N^2 to
 roughly N^2 * probes / clusters dot products (about a third by default, less
 with explicit settings) while every returned score is exact; a true neighbour is missed only when it sits in a cluster the seed did
 not probe.  Recall is measured against the exact search in the tests.
+
+Below ``exact_limit`` movies all pairs cost a handful of block products, less
+than fitting the clusters, so the search is then exact (recall 1).
 """
 
 from __future__ import annotations
@@ -27,6 +30,10 @@ def _dense_array(dim: int):
     return F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.coalesce(F.element_at(m, i), F.lit(0.0)))
 
 
+# Catalog size up to which scoring all pairs is cheaper than fitting clusters.
+EXACT_LIMIT = 20_000
+
+
 def sparse_rows(index: ContentIndex) -> DataFrame:
     """One row per movie with sorted feature indices and weights (for k-means)."""
     packed = index.vectors.groupBy("movie_id").agg(
@@ -37,7 +44,8 @@ def sparse_rows(index: ContentIndex) -> DataFrame:
 
 
 def approx_similar_items(index: ContentIndex, n: int = 10, *, clusters: int | None = None,
-                         probes: int | None = None, seed: int = 42, query_block: int = 1024) -> DataFrame:
+                         probes: int | None = None, seed: int = 42, query_block: int = 1024,
+                         kmeans_iterations: int = 8, exact_limit: int = EXACT_LIMIT) -> DataFrame:
     """Up to ``n`` other movies per seed with a positive score (seed_id, rank,
     movie_id, score rounded to 6 places), searching only probed clusters."""
     dim = index.num_features
@@ -47,11 +55,17 @@ def approx_similar_items(index: ContentIndex, n: int = 10, *, clusters: int | No
     spark = index.vectors.sparkSession
     if n_items == 0:
         return spark.createDataFrame([], "seed_id BIGINT, rank INT, movie_id BIGINT, score DOUBLE")
+    if n_items <= exact_limit:
+        long_items = item_vectors(index).join(nonzero.select(F.col("movie_id").alias("id")), "id", "left_semi")
+        top = top_n_dot(long_items, long_items, n, dim=dim, exclude_self=True, positive_only=True)
+        return top.select(F.col("qid").alias("seed_id"), "rank", F.col("item_id").alias("movie_id"),
+                          F.round("score", 6).alias("score"))
     k = clusters or max(2, int(round(2 * math.sqrt(n_items))))
     k = min(k, n_items)
     p = min(k, probes or max(4, int(math.ceil(k / 3))))
     feats = vectors.withColumn("features", array_to_vector(_dense_array(dim)))
-    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=20, featuresCol="features").fit(feats)
+    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=kmeans_iterations,
+                   featuresCol="features").fit(feats)
     assigned = model.transform(feats).select("id", "idx", "val", F.col("prediction").cast("long").alias("cluster"))
     # k centroids of dim numbers: a table bounded by the cluster count
     centroids = dense_long_vectors(spark.createDataFrame(

@@ -186,11 +186,12 @@ def score_blocks(left: DataFrame, right: DataFrame, n: int, *, dim: int, groups:
     an item in at most one group.
 
     Scoring is CPU-bound while its input is small in bytes, so both sides are
-    hash-partitioned on the block key into about one partition per group
-    (``groups``, capped): an explicit partition count is kept by adaptive
-    execution, which would otherwise merge the groups into a few tasks.
+    hash-partitioned on the block key into about one partition per group,
+    capped at four tasks per core: an explicit partition count is kept by
+    adaptive execution, which would otherwise merge the groups into a few tasks.
     """
-    parts = max(1, min(groups, MAX_SCORING_TASKS))
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(groups, 4 * cores, MAX_SCORING_TASKS))
     left = left.repartition(parts, "qb", "ib")
     right = right.repartition(parts, "qb", "ib")
     scored = (

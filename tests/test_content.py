@@ -208,7 +208,7 @@ def test_approx_similar_items_recall(spark, folder):
     index = content.fit_content_index(_catalog(spark, folder), 512)
     index = content.ContentIndex(index.vectors.cache(), index.items.cache(), 512)
     exact = content.similar_items(index, 10).where(F.col("score") > 0).toPandas()
-    approx = approx_similar_items(index, 10).toPandas()
+    approx = approx_similar_items(index, 10, exact_limit=0).toPandas()
     assert (approx.score > 0).all()
     assert not (approx.seed_id == approx.movie_id).any()
     scores = {(r.seed_id, r.movie_id): r.score for r in exact.itertuples()}
@@ -219,3 +219,6 @@ def test_approx_similar_items_recall(spark, folder):
     for r in approx.itertuples():
         if (r.seed_id, r.movie_id) in scores:
             assert abs(scores[(r.seed_id, r.movie_id)] - r.score) <= 1e-6
+    small = approx_similar_items(index, 10).toPandas().sort_values(["seed_id", "rank"])
+    assert small[["seed_id", "movie_id"]].values.tolist() == \
+        exact.sort_values(["seed_id", "rank"])[["seed_id", "movie_id"]].values.tolist()
