@@ -44,7 +44,9 @@ def fit_als(train: DataFrame, *, rank: int = 20, max_iter: int = 15, reg_param:
         F.col("item_id").cast("int").alias("item_id"),
         F.col(rating_col).cast("float").alias("rating"),
     )
-    blocks = num_blocks or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # one block per core (MLlib's default of 10 at least): the factor updates
+    # run one task per block, so more blocks than cores only add overhead
+    blocks = num_blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
         userCol="user_id", itemCol="item_id", ratingCol="rating",

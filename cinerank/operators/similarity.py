@@ -17,14 +17,20 @@ Every item is scored, so zero-score items fill short lists.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.session import materialize
 
+# The block scorer is the only code here that runs in Python workers; its
+# functions are shipped by value so workers need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _OUT_SCHEMA = "qid BIGINT, item_id BIGINT, score DOUBLE, skey DOUBLE"
 
 # Row kinds on the query side of a block.
