@@ -21,6 +21,11 @@ from cinerank.streaming.tables import read_current, upsert_version
 DEFAULT_LATENESS = "32 days"
 
 
+def utc_date(ts):
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def valid_event_stream(spark: SparkSession, source: str, *, lateness: str = DEFAULT_LATENESS,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid events, one per event id, with ``event_time`` and a watermark."""
@@ -45,7 +50,7 @@ def item_hour_counts(events: DataFrame) -> DataFrame:
 def item_day_counts(events: DataFrame) -> DataFrame:
     return events.groupBy(F.window("event_time", "1 day").alias("w"), "item_id").agg(
         F.count(F.lit(1)).alias("n_events")
-    ).select(F.to_date(F.col("w.start")).alias("day"), "item_id", "n_events")
+    ).select(utc_date(F.col("w.start")).alias("day"), "item_id", "n_events")
 
 
 def user_activity(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from the checkpoint neither lose nor repeat rows.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +42,23 @@ def reject_reason():
     )
 
 
-def _seen_ids(spark: SparkSession, folder: str, batch_id: int, since) -> DataFrame | None:
+DAY_US = 86_400_000_000
+
+
+def arrival_month(ts):
+    """First day of the UTC month of a timestamp, whatever the session time zone."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("int")), "month")
+
+
+def _seen_ids(spark: SparkSession, folder: str, batch_id: int, since_us: int) -> DataFrame | None:
     if not path_exists(spark, folder):
         return None
+    month = (date(1970, 1, 1) + timedelta(days=since_us // DAY_US)).replace(day=1)
     earlier = spark.read.parquet(folder)
     return earlier.where(
         (F.col("batch_id") < batch_id)
-        & (F.col("arrival_month") >= F.lit(since.date().replace(day=1)))
-        & (F.col("arrived_at") >= F.lit(since))
+        & (F.col("arrival_month") >= F.lit(month))
+        & (F.unix_micros("arrived_at") >= F.lit(since_us))
     ).select("event_id")
 
 
@@ -59,16 +68,15 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
     firsts = batch.groupBy("event_id").agg(
         F.min_by(F.struct(*cols), F.struct(*FIRST_ARRIVAL_ORDER)).alias("_e")
     ).select("event_id", *[F.col("_e")[c].alias(c) for c in cols])
-    lo = firsts.agg(F.min("arrived_at")).first()[0]
+    lo = firsts.agg(F.min(F.unix_micros("arrived_at"))).first()[0]
     if lo is None:
         return
-    since = lo - copy_window
+    since_us = lo - int(copy_window.total_seconds() * 1_000_000)
     for name in ("clean", "rejects"):
-        seen = _seen_ids(spark, f"{out}/{name}", batch_id, since)
+        seen = _seen_ids(spark, f"{out}/{name}", batch_id, since_us)
         if seen is not None:
             firsts = firsts.join(seen, "event_id", "left_anti")
-    month = F.trunc(F.to_date(F.col("arrived_at")), "month")
-    tagged = firsts.withColumn("reason", reject_reason()).withColumn("arrival_month", month)
+    tagged = firsts.withColumn("reason", reject_reason()).withColumn("arrival_month", arrival_month("arrived_at"))
     tagged = tagged.persist()
     clean = tagged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "arrival_month")
     rejects = tagged.where(F.col("reason").isNotNull()).select("event_id", "reason", "arrived_at", "arrival_month")
