@@ -109,3 +109,14 @@ def recommend(model: ALSModel, n: int = 10, *, users: DataFrame | None = None,
     return top.select(
         F.col("qid").alias("user_id"), "rank", "item_id", F.col("score").cast("float").alias("als_score")
     )
+
+
+def flatten_recommendations(nested: DataFrame, id_col: str = "user_id", item_col: str = "item_id") -> DataFrame:
+    """MLlib's nested top-n output (id, recommendations: array of (item,
+    rating) structs) as flat rows: id, rank, item_id, als_score."""
+    return nested.select(id_col, F.posexplode("recommendations").alias("_pos", "_rec")).select(
+        F.col(id_col),
+        (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col(f"_rec.{item_col}").cast("bigint").alias("item_id"),
+        F.col("_rec.rating").cast("float").alias("als_score"),
+    )

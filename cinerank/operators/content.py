@@ -134,6 +134,15 @@ def similar_items(index: ContentIndex, n: int = 10, seeds: DataFrame | None = No
     return _ranked(top, index, "seed_id")
 
 
+def similar_to_movie(index: ContentIndex, movie_id: int, n: int = 10) -> DataFrame:
+    """Top ``n`` movies similar to one seed; an id that is not indexed raises
+    ``ValueError`` (a seeds table with unknown ids yields no rows instead)."""
+    seed = index.items.where(F.col("movie_id") == movie_id).select("movie_id")
+    if seed.isEmpty():
+        raise ValueError(f"movie_id {movie_id} is not in the content index")
+    return similar_items(index, n, seed)
+
+
 def content_recommend(history: DataFrame, index: ContentIndex, n: int = 10,
                       threshold: float = LIKE_THRESHOLD) -> DataFrame:
     """Top ``n`` unseen indexed movies per user by cosine to the user's

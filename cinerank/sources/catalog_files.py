@@ -66,3 +66,21 @@ def ingest_catalog_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "file_name", "line_no", "line", "reason"
     )
     return good, bad
+
+
+def read_catalog_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read ISO-8859-1 catalog drop files from ``path`` as raw bytes per line
+    and parse them like :func:`ingest_catalog_lines`; returns (rows, quarantine)."""
+    from pyspark.sql import Window
+
+    # the text source keeps each line's bytes unchanged; casting to binary
+    # recovers them for the ISO-8859-1 decoder
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").cast("binary").alias("raw"),
+        F.monotonically_increasing_id().alias("_order"),
+    )
+    numbered = lines.withColumn(
+        "line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("_order")).cast("bigint")
+    ).drop("_order")
+    return ingest_catalog_lines(numbered)

@@ -69,3 +69,23 @@ def ingest_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "file_name", "line_no", "line", "reason"
     )
     return good, bad
+
+
+def read_rating_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read tab-separated rating export files from ``path`` as text lines and
+    parse them with the fixed four-field rules (no schema inference).
+
+    Returns (typed ratings, quarantine) keyed by file name and 1-based line
+    number; line numbers come from each file's line order.
+    """
+    from pyspark.sql import Window
+
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_order"),
+    )
+    numbered = lines.withColumn(
+        "line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("_order")).cast("bigint")
+    ).drop("_order")
+    return ingest_rating_lines(numbered)
