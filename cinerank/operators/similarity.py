@@ -147,8 +147,9 @@ def top_n_dot(
     exclude: DataFrame | None = None,
     exclude_self: bool = False,
     positive_only: bool = False,
-    query_block: int = 1024,
-    item_block: int = 4096,
+    query_block: int | None = None,
+    item_block: int | None = None,
+    cell_budget: int = 16_000_000,
     checkpoint: bool = True,
 ) -> DataFrame:
     """Top ``n`` items per query by dot product.
@@ -159,6 +160,11 @@ def top_n_dot(
     descending, then item id.  The id counts size the blocks; with
     ``checkpoint`` both inputs are written once first, so counting and
     scoring do not run their upstream plans twice.
+
+    Block sizes: item blocks of at most 8,192 ids, query blocks sized so one
+    score matrix holds about ``cell_budget`` doubles, and at least four block
+    pairs per core.  Large query blocks keep the replication of item rows (one
+    copy per query block) low; ``query_block``/``item_block`` override.
     """
     if checkpoint:
         queries, items = materialize(queries, "queries"), materialize(items, "items")
@@ -167,8 +173,14 @@ def top_n_dot(
     if n_q == 0 or n_i == 0 or n <= 0:
         spark = queries.sparkSession
         return spark.createDataFrame([], "qid BIGINT, rank INT, item_id BIGINT, score DOUBLE")
-    qb = max(1, math.ceil(n_q / query_block))
-    ib = max(1, math.ceil(n_i / item_block))
+    ib = max(1, math.ceil(n_i / (item_block or 8192)))
+    per_item_block = math.ceil(n_i / ib)
+    if query_block:
+        qb = max(1, math.ceil(n_q / query_block))
+    else:
+        rows = min(8192, max(256, cell_budget // per_item_block))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        qb = max(math.ceil(n_q / rows), min(math.ceil(4 * cores / ib), math.ceil(n_q / 256)))
     q_block = F.pmod(F.xxhash64("id"), F.lit(qb))
     all_ib = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ib - 1).cast("long")))
     left = queries.select(q_block.alias("qb"), all_ib.alias("ib"), F.lit(VECTOR).alias("kind"), "id", "f", "w")
