@@ -24,7 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 FIRST_ARRIVAL_ORDER = ["arrived_at", "ts", "item_id", "user_id", "rating", "source"]
 
 
-def first_arrivals(events: DataFrame, columns: list[str]) -> DataFrame:
+# Enough to pick among copies when the output holds only rating fields: copies
+# tied on all of these give identical rows, so ``source`` need not be read.
+RATING_ARRIVAL_ORDER = ["arrived_at", "ts", "item_id", "user_id", "rating"]
+
+
+def first_arrivals(events: DataFrame, columns: list[str], order: list[str] = FIRST_ARRIVAL_ORDER) -> DataFrame:
     """One row per ``event_id``: the copy that arrived first.
 
     Redeliveries normally differ only in ``arrived_at``; when copies disagree the
@@ -34,7 +39,7 @@ def first_arrivals(events: DataFrame, columns: list[str]) -> DataFrame:
     partition runs hot.
     """
     picked = events.groupBy("event_id").agg(
-        F.min_by(F.struct(*columns), F.struct(*FIRST_ARRIVAL_ORDER)).alias("_e")
+        F.min_by(F.struct(*columns), F.struct(*order)).alias("_e")
     )
     return picked.select("event_id", *[F.col("_e")[c].alias(c) for c in columns])
 
@@ -47,7 +52,8 @@ def valid_ratings(events: DataFrame) -> DataFrame:
     Parquet scan.
     """
     return first_arrivals(
-        events.where(valid_rating_condition()), [c for c in RATING_COLUMNS if c != "event_id"]
+        events.where(valid_rating_condition()), [c for c in RATING_COLUMNS if c != "event_id"],
+        RATING_ARRIVAL_ORDER,
     )
 
 
