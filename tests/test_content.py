@@ -1,9 +1,6 @@
 """Content index and similarity: hashing, TF-IDF, blocked top-n versus brute force."""
 
-import math
-
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
