@@ -105,7 +105,9 @@ def recommend(model: ALSModel, n: int = 10, *, users: DataFrame | None = None,
     if exclude is not None:
         ex = exclude.select(F.col("user_id").cast("bigint").alias("qid"),
                             F.col("item_id").cast("bigint").alias("item_id")).distinct()
-    top = top_n_dot(q, _vectors(model, "item"), n, dim=model.rank, exclude=ex)
+    # factor tables are kept persisted by MLlib after fitting (or are Parquet
+    # after loading), so reading them twice is cheap: no extra write needed
+    top = top_n_dot(q, _vectors(model, "item"), n, dim=model.rank, exclude=ex, checkpoint=False)
     return top.select(
         F.col("qid").alias("user_id"), "rank", "item_id", F.col("score").cast("float").alias("als_score")
     )
