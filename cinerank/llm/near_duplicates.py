@@ -15,7 +15,8 @@ what links connect.
    what it has rows.  Each class keeps the two partners it meets most often.
 4. *Verification* compares full sets: members stream past their partner's set.
 5. Linked classes are grouped.  What is left to find are links between different
-   groups that share a bucket: those pairs are verified too, and grouped again.
+   groups that share a bucket.  An exact prefix filter on rare elements names the
+   pairs that can be similar enough; they are verified too, and grouped again.
 
 At a similarity of 0.8, the chance that a pair shares none of the 21 bands is
 3 in 10 million.  Rows that repeat an id belong together; a row without an id
@@ -48,6 +49,11 @@ MARGIN = 0.25
 MEMBERS_PER_TASK = 2_000
 
 
+#: Counters of element frequencies, one byte each when merged.
+COUNTERS = 1 << 20
+_COUNTER_SHIFT = np.uint64(44)
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, text index) of each text's distinct elements, in that order of sorting."""
     data = packed_text.LOWER[data]
@@ -198,6 +204,70 @@ def verify(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int, doc_id
             .mapInArrow(run, f"a {kind}, b {kind}").distinct())
 
 
+def _frequencies(texts: DataFrame, shingle: int, text: str) -> np.ndarray:
+    """How many documents hold an element, up to 255, counted by the first bits of its hash.  Never too low."""
+
+    def count(batches):
+        total = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            for part in packed_text.bounded_slices(batch, text):
+                hashes, _ = shingle_sets(*packed_text.utf8(part.column(text)), shingle)
+                total += np.bincount(hashes >> _COUNTER_SHIFT, minlength=COUNTERS).astype(np.uint32)
+        if total.any():
+            blocks = np.minimum(total, 255).astype(np.uint8).reshape(16, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(range(16), pa.int32()), pa.array([x.tobytes() for x in blocks])], ["block", "counts"])
+
+    def add(batches):
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                counts = np.frombuffer(counts, np.uint8).astype(np.uint32)
+                totals[block] = np.minimum(totals.get(block, 0) + counts, 255)
+        for block, counts in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([counts.astype(np.uint8).tobytes()])], ["block", "counts"])
+
+    parts = texts.select(text).mapInArrow(count, "block int, counts binary").repartition("block")
+    out = np.zeros((16, COUNTERS // 16), np.uint8)
+    for row in parts.mapInArrow(add, "block int, counts binary").collect():
+        out[row["block"]] = np.frombuffer(row["counts"], np.uint8)
+    return out.ravel()
+
+
+def across_groups(texts: DataFrame, shingle: int, percent: int, text: str = "text") -> DataFrame:
+    """All pairs (a, b) of different components that can reach the similarity.
+
+    An exact prefix filter: with elements ordered by rarity, two similar sets
+    have an element in common among their first few, and enough elements after
+    it.  Elements that no other document holds lead to no pair, so documents far
+    from their group cost nothing, however large the group."""
+    kind = texts.schema["doc"].dataType.simpleString()
+    frequency = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, shingle, text))
+
+    def run(batches):
+        for batch in batches:
+            for part in packed_text.bounded_slices(batch, text):
+                hashes, owner = shingle_sets(*packed_text.utf8(part.column(text)), shingle)
+                held_by = frequency.value[hashes >> _COUNTER_SHIFT]
+                order = np.lexsort((hashes, held_by, owner))
+                hashes, owner, held_by = hashes[order], owner[order], held_by[order]
+                size = np.bincount(owner, minlength=part.num_rows)
+                place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
+                n = size[owner]
+                chosen = np.flatnonzero((100 * (n - place) >= percent * n) & (held_by > 1))
+                at = pa.array(owner[chosen])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[chosen].view(np.int64)), part.column("doc").take(at), part.column("component").take(at),
+                     pa.array(n[chosen]), pa.array(n[chosen] - place[chosen])], names=["element", "doc", "component", "n", "left"])
+
+    rows = texts.select("doc", "component", text).mapInArrow(
+        run, f"element long, doc {kind}, component {kind}, n long, left long")
+    rows = materialize(rows, "prefixes")
+    side = lambda x: rows.select("element", *[F.col(c).alias(f"{c}_{x}") for c in ("doc", "component", "n", "left")])
+    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    return (side("a").join(side("b"), "element").where((F.col("component_a") > F.col("component_b")) & enough)
+            .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, *, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``,
     the smallest id that links lead to (the document's own when it has none)."""
@@ -216,15 +286,14 @@ def near_duplicate_groups(docs: DataFrame, *, shingle: int = 5, percent: int = 8
     links = materialize(verify(docs, _promising(partners, classes, percent), shingle, percent, doc_id, text), "links")
     groups = connected_components(links)
 
-    # Buckets that several groups share: their pairs across groups are all that can still link.
+    # Groups that share a bucket may still be linked by documents that didn't meet.
     placed = materialize(buckets.select("doc", "key").join(groups.withColumnRenamed("id", "doc"), "doc", "left")
                          .withColumn("component", F.coalesce("component", "doc")), "buckets")
     mixed = placed.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-    placed = placed.join(mixed.where("_low < _high").select("key"), "key", "left_semi")
-    rest = (placed.select("key", F.col("doc").alias("a"), F.col("component").alias("_of_a"))
-            .join(placed.select("key", F.col("doc").alias("b"), F.col("component").alias("_of_b")), "key")
-            .where("_of_a > _of_b").select("a", "b").distinct())
-    more = verify(docs, materialize(_promising(rest, classes, percent), "pairs"), shingle, percent, doc_id, text)
+    open_ = placed.join(mixed.where("_low < _high").select("key"), "key", "left_semi").select("doc", "component").distinct()
+    texts = materialize(docs.select(F.col(doc_id).alias("doc"), text).join(open_, "doc"), "texts")
+    rest = materialize(across_groups(texts, shingle, percent, text), "pairs")
+    more = verify(texts, rest, shingle, percent, "doc", text)
     groups = connected_components(links.unionByName(more))
 
     copies = usable.join(firsts.withColumnRenamed("doc", "first"), ["set_a", "set_b", "n_shingles"]).select("doc", "first")
