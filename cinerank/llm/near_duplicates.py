@@ -233,13 +233,14 @@ def _frequencies(texts: DataFrame, shingle: int, text: str) -> np.ndarray:
     return out.ravel()
 
 
-def across_groups(texts: DataFrame, shingle: int, percent: int, text: str = "text") -> DataFrame:
-    """All pairs (a, b) of different components that can reach the similarity.
+def rare_elements(texts: DataFrame, shingle: int, percent: int, text: str = "text") -> DataFrame:
+    """(element, doc, n, left): the elements by which a set can be told similar to another.
 
     An exact prefix filter: with elements ordered by rarity, two similar sets
-    have an element in common among their first few, and enough elements after
-    it.  Elements that no other document holds lead to no pair, so documents far
-    from their group cost nothing, however large the group."""
+    have an element in common among their first few, and enough elements
+    (``left`` of ``n``) from there on.  Elements that no other document holds
+    lead nowhere, so documents far from their group cost nothing, however large
+    the group."""
     kind = texts.schema["doc"].dataType.simpleString()
     frequency = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, shingle, text))
 
@@ -254,17 +255,21 @@ def across_groups(texts: DataFrame, shingle: int, percent: int, text: str = "tex
                 place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
                 n = size[owner]
                 chosen = np.flatnonzero((100 * (n - place) >= percent * n) & (held_by > 1))
-                at = pa.array(owner[chosen])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[chosen].view(np.int64)), part.column("doc").take(at), part.column("component").take(at),
-                     pa.array(n[chosen]), pa.array(n[chosen] - place[chosen])], names=["element", "doc", "component", "n", "left"])
+                    [pa.array(hashes[chosen].view(np.int64)), part.column("doc").take(pa.array(owner[chosen])),
+                     pa.array(n[chosen]), pa.array(n[chosen] - place[chosen])], names=["element", "doc", "n", "left"])
 
-    rows = texts.select("doc", "component", text).mapInArrow(
-        run, f"element long, doc {kind}, component {kind}, n long, left long")
-    rows = materialize(rows, "prefixes")
-    side = lambda x: rows.select("element", *[F.col(c).alias(f"{c}_{x}") for c in ("doc", "component", "n", "left")])
+    return texts.select("doc", text).mapInArrow(run, f"element long, doc {kind}, n long, left long")
+
+
+def _pairs_by_element(rare: DataFrame, others: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups, b from ``others``, that can reach the similarity."""
+    grouped = groups.select(F.col("id").alias("doc"), "component")
+    side = lambda rows, x: (rows.join(grouped, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+                            .select("element", *[F.col(c).alias(f"{c}_{x}") for c in ("doc", "component", "n", "left")]))
     enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))
-    return (side("a").join(side("b"), "element").where((F.col("component_a") > F.col("component_b")) & enough)
+    apart = F.col("component_a") > F.col("component_b") if others is rare else F.col("component_a") != F.col("component_b")
+    return (side(rare, "a").join(side(others, "b"), "element").where(apart & enough)
             .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
 
 
@@ -290,11 +295,15 @@ def near_duplicate_groups(docs: DataFrame, *, shingle: int = 5, percent: int = 8
     placed = materialize(buckets.select("doc", "key").join(groups.withColumnRenamed("id", "doc"), "doc", "left")
                          .withColumn("component", F.coalesce("component", "doc")), "buckets")
     mixed = placed.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-    open_ = placed.join(mixed.where("_low < _high").select("key"), "key", "left_semi").select("doc", "component").distinct()
+    open_ = placed.join(mixed.where("_low < _high").select("key"), "key", "left_semi").select("doc").distinct()
     texts = materialize(docs.select(F.col(doc_id).alias("doc"), text).join(open_, "doc"), "texts")
-    rest = materialize(across_groups(texts, shingle, percent, text), "pairs")
-    more = verify(texts, rest, shingle, percent, "doc", text)
-    groups = connected_components(links.unionByName(more))
+    rare = materialize(rare_elements(texts, shingle, percent, text), "elements")
+    # First with the most ordinary document for each element, which joins most of them; then all that are still apart.
+    ordinary = rare.groupBy("element").agg(F.max_by(F.struct("doc", "n", "left"), "left").alias("_o")).select("element", "_o.*")
+    for others in (ordinary, rare):
+        pairs = materialize(_pairs_by_element(rare, others, groups, percent), "pairs")
+        links = links.unionByName(materialize(verify(texts, pairs, shingle, percent, "doc", text), "links"))
+        groups = connected_components(links)
 
     copies = usable.join(firsts.withColumnRenamed("doc", "first"), ["set_a", "set_b", "n_shingles"]).select("doc", "first")
     found = (copies.join(groups, F.col("first") == F.col("id"), "left")
