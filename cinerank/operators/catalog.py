@@ -72,26 +72,19 @@ def catalog_pages(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     numbered = global_positions(catalog.select("movie_id", "title", "genre_string"),
                                 [F.col("movie_id")], "_gpos")
     total = catalog.agg(F.count_distinct("movie_id").alias("total"))
-    slots = requests.select(
-        "request_id",
-        F.posexplode(
-            F.sequence(
-                ((F.col("page") - 1) * F.col("page_size") + 1).cast("bigint"),
-                (F.col("page") * F.col("page_size")).cast("bigint"),
-            )
-        ).alias("_slot", "_gpos"),
+    page, size = F.col("page").cast("bigint"), F.col("page_size").cast("bigint")
+    slots = (
+        requests.crossJoin(F.broadcast(total))  # one row
+        .where((page - 1) * size < F.col("total"))
+        .select("request_id", "total", F.posexplode(F.sequence((page - 1) * size + 1, page * size)).alias("_slot", "_gpos"))
     )
-    return (
-        slots.join(numbered, "_gpos")
-        .crossJoin(F.broadcast(total))
-        .select(
-            "request_id",
-            (F.col("_slot") + 1).cast("int").alias("position"),
-            "movie_id",
-            "title",
-            "genre_string",
-            F.col("total").cast("bigint").alias("total"),
-        )
+    return slots.join(numbered, "_gpos").select(
+        "request_id",
+        (F.col("_slot") + 1).cast("int").alias("position"),
+        "movie_id",
+        "title",
+        "genre_string",
+        F.col("total").cast("bigint").alias("total"),
     )
 
 

@@ -69,20 +69,21 @@ def all_factors(model: ALSModel) -> DataFrame:
     )
 
 
-def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def predict(model: ALSModel, pairs: DataFrame, cold_start: str = "drop") -> DataFrame:
     """Add ``prediction`` (unclipped factor dot product) to pairs whose user
-    and item were both trained; other pairs are dropped."""
-    cols = pairs.columns
-    scored = model.transform(
-        pairs.withColumn("user_id", F.col("user_id").cast("int")).withColumn(
-            "item_id", F.col("item_id").cast("int")
-        )
-    )
-    p = F.col("prediction")
-    return scored.where(p.isNotNull() & ~F.isnan(p)).select(
-        *[F.col(c).cast(pairs.schema[c].dataType) if c in ("user_id", "item_id") else F.col(c) for c in cols],
-        "prediction",
-    )
+    and item were both trained.  Other pairs, also those with ids beyond the
+    model's 32 bits, are dropped, or get NaN with ``cold_start="nan"``."""
+    if cold_start not in ("drop", "nan"):
+        raise ValueError(f"cold_start must be 'drop' or 'nan', not {cold_start!r}")
+    cols, ids = pairs.columns, ("user_id", "item_id")
+    known = pairs.withColumns({c: F.col(c).try_cast("int") for c in ids}).dropna(subset=list(ids))
+    scored = model.copy().setColdStartStrategy(cold_start).transform(known)
+    if cold_start == "drop":
+        scored = scored.where(F.col("prediction").isNotNull() & ~F.isnan("prediction"))
+    else:
+        other = pairs.where(F.col("user_id").try_cast("int").isNull() | F.col("item_id").try_cast("int").isNull())
+        scored = scored.unionByName(other.withColumn("prediction", F.lit(float("nan")).cast("float")))
+    return scored.select(*[F.col(c).cast(pairs.schema[c].dataType) if c in ids else F.col(c) for c in cols], "prediction")
 
 
 def _vectors(model: ALSModel, side: str) -> DataFrame:

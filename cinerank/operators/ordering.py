@@ -1,11 +1,9 @@
-"""Numbering rows inside groups without sending a hot group to one task.
+"""Numbering rows in order without sending a group, or all rows, to one task.
 
-A plain ``row_number()`` over ``Window.partitionBy(key)`` puts every row of a
-key into one task.  When one key holds a large share of all rows that task
-becomes the whole job.  ``number_within_groups`` routes keys by size: ordinary
-keys use the window, heavy keys are range-partitioned over many tasks and
-numbered from per-partition offsets, which form a table bounded by the
-partition count plus the number of heavy keys.
+Rows are range-partitioned and sorted once and written with their partition and
+their place in it.  Offsets come from that same table, so rows and offsets can
+never disagree, however Spark plans the reads.  A group of any size spreads over
+as many partitions as it needs.
 """
 
 from __future__ import annotations
@@ -15,99 +13,47 @@ from pyspark.sql import functions as F
 
 from cinerank.session import materialize
 
-# Keys with more rows than this are numbered on the range-partitioned path.
-HEAVY_GROUP_ROWS = 2_000_000
 
-
-def _range_numbered(df: DataFrame, key: str, order: list[Column], pos: str, size: str,
-                    partitions: int) -> DataFrame:
-    sort = [F.col(key)] + order
-    ranged = (
-        df.repartitionByRange(partitions, *sort)
-        .sortWithinPartitions(*sort)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_idx", F.monotonically_increasing_id())
-    )
-    spans = ranged.groupBy("_part", key).agg(
-        F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_cnt")
-    )
-    by_key = Window.partitionBy(key).orderBy("_part")
-    spans = spans.select(
-        "_part",
-        key,
-        "_first",
-        F.coalesce(
-            F.sum("_cnt").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.sum("_cnt").over(Window.partitionBy(key)).alias(size),
-    )
-    # spans has at most (partitions + heavy keys) rows, so broadcasting it is bounded.
-    return (
-        ranged.join(F.broadcast(spans), ["_part", key])
-        .withColumn(pos, (F.col("_idx") - F.col("_first") + 1 + F.col("_before")).cast("int"))
-        .drop("_part", "_idx", "_first", "_before")
+def _sorted_once(df: DataFrame, order: list[Column]) -> DataFrame:
+    return materialize(
+        df.repartitionByRange(*order).sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id()).withColumn("_idx", F.monotonically_increasing_id()),
+        "sorted",
     )
 
 
-def number_within_groups(
-    df: DataFrame,
-    key: str,
-    order: list[Column],
-    *,
-    pos: str = "pos",
-    size: str = "group_size",
-    heavy_rows: int = HEAVY_GROUP_ROWS,
-    write_input: bool = True,
-) -> DataFrame:
+def number_within_groups(df: DataFrame, key: str, order: list[Column], *, pos: str = "pos",
+                         size: str = "group_size") -> DataFrame:
     """Add ``pos`` (1-based position in ``order`` within ``key``) and ``size``.
 
     ``order`` must be a total order within a key (end it with a unique column),
-    so positions are deterministic and survive task retries.  The input feeds
-    four branches (sizes, light rows, heavy rows, offsets); with
-    ``write_input`` it is written once first so its upstream plan (often a
-    de-duplicating shuffle) runs once instead of once per branch.
+    so positions are deterministic and survive task retries.
     """
-    if write_input:
-        df = materialize(df, "numbering-input")
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(size))
-    heavy = counts.where(F.col(size) > heavy_rows).select(key)
-    # At most total_rows / heavy_rows keys can be heavy: a bounded broadcast.
-    light_rows = df.join(F.broadcast(heavy), key, "left_anti")
-    heavy_part = df.join(F.broadcast(heavy), key, "left_semi")
-    w = Window.partitionBy(key).orderBy(*order)
-    light = light_rows.withColumn(pos, F.row_number().over(w)).withColumn(
-        size, F.count(F.lit(1)).over(Window.partitionBy(key))
+    rows = _sorted_once(df, [F.col(key), *order])
+    spans = rows.groupBy("_part", key).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(
+        "_part", key, (F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+        F.sum("_cnt").over(Window.partitionBy(key)).alias(size),
+    )
+    return (
+        rows.join(spans, ["_part", key])
+        .withColumn(pos, (F.col("_idx") + 1 + F.col("_shift")).cast("int"))
+        .drop("_part", "_idx", "_shift")
     )
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heavy_numbered = _range_numbered(heavy_part, key, order, pos, size, partitions)
-    return light.unionByName(heavy_numbered)
 
 
 def global_positions(df: DataFrame, order: list[Column], pos: str = "position") -> DataFrame:
     """Add a 1-based global position in ``order`` (a total order) to every row.
 
-    Sorting range-partitions the rows; each partition is numbered locally and
-    shifted by the row count of earlier partitions.  The offset table has one
-    row per partition, so its broadcast is bounded; no single task sees all rows.
+    The table of offsets has one row per partition, so its broadcast is bounded.
     """
-    ranged = (
-        df.sort(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_idx", F.monotonically_increasing_id())
-    )
-    parts = ranged.groupBy("_part").agg(
-        F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_cnt")
-    )
-    parts = parts.select(
-        "_part",
-        "_first",
-        F.coalesce(
-            F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_before"),
-    )
+    rows = _sorted_once(df, order)
+    parts = rows.groupBy("_part").agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_part", (F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
     return (
-        ranged.join(F.broadcast(parts), "_part")
-        .withColumn(pos, F.col("_idx") - F.col("_first") + 1 + F.col("_before"))
-        .drop("_part", "_idx", "_first", "_before")
+        rows.join(F.broadcast(parts), "_part")
+        .withColumn(pos, F.col("_idx") + 1 + F.col("_shift"))
+        .drop("_part", "_idx", "_shift")
     )

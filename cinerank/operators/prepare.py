@@ -7,24 +7,26 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators.ordering import HEAVY_GROUP_ROWS, number_within_groups
+from cinerank.operators.ordering import number_within_groups
+from cinerank.session import materialize
 
 LIKE_THRESHOLD = 3.5
 
 
-def liked_ratings(ratings: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame:
-    """Ratings that count as liking a movie (rating at or above ``threshold``)."""
-    return ratings.where(F.col("rating") >= threshold)
+def liked_ratings(ratings: DataFrame, threshold: float = LIKE_THRESHOLD, users: DataFrame | None = None) -> DataFrame:
+    """Ratings that count as liking a movie (rating at or above ``threshold``),
+    of all users or only those in ``users`` (user_id)."""
+    liked = ratings.where(F.col("rating") >= threshold)
+    return liked if users is None else liked.join(users.select("user_id"), "user_id", "left_semi")
 
 
 def center_ratings(ratings: DataFrame) -> DataFrame:
     """Add ``rating_norm`` = rating minus the user's mean rating.
 
-    The mean is a partial aggregate (one row per user); joining it back lets
-    adaptive execution split a hot user's partition, which a window over the
-    user could not.
+    The means are written first: adaptive execution splits a hot user's
+    partition of a join only when both sides are plain tables.
     """
-    means = ratings.groupBy("user_id").agg(F.avg("rating").alias("_mean"))
+    means = materialize(ratings.groupBy("user_id").agg(F.avg("rating").alias("_mean")), "means")
     return ratings.join(means, "user_id").withColumn(
         "rating_norm", F.col("rating").cast("double") - F.col("_mean")
     ).drop("_mean")
@@ -35,8 +37,6 @@ def temporal_split(
     ratio: float = 0.8,
     *,
     holdout: str = "oldest",
-    heavy_rows: int = HEAVY_GROUP_ROWS,
-    write_input: bool = True,
 ) -> DataFrame:
     """Number each user's ratings in time order and label them train or test.
 
@@ -45,8 +45,7 @@ def temporal_split(
     numbers oldest first and holds out the newest, the sound choice for
     forward-looking evaluation.  Row k of n is train when k <= floor(ratio * n),
     computed in exact decimals; a one-rating user is test only.
-    Adds ``pos``, ``n_user`` and ``split``.  ``write_input=False`` skips
-    writing the input first, for inputs that are already a written table.
+    Adds ``pos``, ``n_user`` and ``split``.
     """
     if holdout == "oldest":
         order = [F.col("ts").desc(), F.col("item_id").asc(), F.col("event_id").asc()]
@@ -54,10 +53,7 @@ def temporal_split(
         order = [F.col("ts").asc(), F.col("item_id").asc(), F.col("event_id").asc()]
     else:
         raise ValueError(f"holdout must be 'oldest' or 'newest', not {holdout!r}")
-    numbered = number_within_groups(
-        ratings, "user_id", order, pos="pos", size="n_user", heavy_rows=heavy_rows,
-        write_input=write_input,
-    )
+    numbered = number_within_groups(ratings, "user_id", order, pos="pos", size="n_user")
     cut = F.floor(F.lit(Decimal(str(ratio))) * F.col("n_user"))
     return numbered.withColumn(
         "split", F.when(F.col("pos") <= cut, F.lit("train")).otherwise(F.lit("test"))
@@ -91,8 +87,9 @@ def cold_start_report(split: DataFrame) -> DataFrame:
     """Held-out rows whose user or item never appears in train."""
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    train_users = train.select("user_id").distinct().withColumn("_u", F.lit(True))
-    train_items = train.select("item_id").distinct().withColumn("_i", F.lit(True))
+    # Written first, so that adaptive execution can split a hot user or movie in the joins.
+    train_users = materialize(train.select("user_id").distinct(), "users").withColumn("_u", F.lit(True))
+    train_items = materialize(train.select("item_id").distinct(), "items").withColumn("_i", F.lit(True))
     flagged = (
         test.join(train_users, "user_id", "left")
         .join(train_items, "item_id", "left")

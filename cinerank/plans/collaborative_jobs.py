@@ -18,7 +18,7 @@ def ratings_and_split(spark: SparkSession, data_dir: str):
     """(valid ratings, split rows) with the oldest 20% of each user held out.
     Both are materialized once: every model job reads them several times."""
     ratings = materialize(valid_ratings(read_table(spark, data_dir, "user_ratings")), "ratings")
-    split = prepare.temporal_split(ratings, 0.8, holdout="oldest", write_input=False)
+    split = prepare.temporal_split(ratings, 0.8, holdout="oldest")
     return ratings, materialize(split, "split")
 
 

@@ -102,7 +102,7 @@ SELECT count(*) AS n_test, count(*) FILTER (WHERE nu) AS n_new_user,
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record of ratings, catalog, train/test, users and rated items."""
-    return stats.dataset_summary(_split(spark, data_dir), read_table(spark, data_dir, "movies"))
+    return stats.dataset_summary(_ratings(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 DATASET_SUMMARY_SQL = f"""WITH {VALID_RATINGS_CTE}, {SPLIT_CTE}

@@ -31,35 +31,30 @@ def ratings_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ingest(spark, rating_log_source(data_dir), new_path(spark, "stream-ingest"))
 
 
-def run_aggregate(spark: SparkSession, source: str, root: str, build, keys, schema) -> DataFrame:
-    events = agg.valid_event_stream(spark, source)
-    agg.start_upsert(spark, build(events), keys, f"{root}/table", f"{root}/_checkpoint").awaitTermination()
-    return agg.current(spark, f"{root}/table", schema)
+def run_aggregate(spark: SparkSession, source: str, root: str, aggregate: agg.RunningAggregate) -> DataFrame:
+    agg.start_aggregate(spark, source, root, aggregate).awaitTermination()
+    return agg.current(spark, root, aggregate)
 
 
 def stream_item_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running hourly event counts, distinct users and mean rating per movie."""
-    return run_aggregate(spark, rating_log_source(data_dir), new_path(spark, "stream-hourly"),
-                         agg.item_hour_counts, ["item_id", "window_start"], agg.ITEM_HOUR_SCHEMA)
+    return run_aggregate(spark, rating_log_source(data_dir), new_path(spark, "stream-hourly"), agg.ITEM_HOURS)
 
 
 def stream_top_items_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 movies per day by event count, from running per-day counts."""
-    counts = run_aggregate(spark, rating_log_source(data_dir), new_path(spark, "stream-daily"),
-                           agg.item_day_counts, ["day", "item_id"], agg.ITEM_DAY_SCHEMA)
+    counts = run_aggregate(spark, rating_log_source(data_dir), new_path(spark, "stream-daily"), agg.ITEM_DAYS)
     return agg.top_items_per_day(counts, 10)
 
 
 def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-user event count, distinct movies, last time and mean."""
-    return run_aggregate(spark, rating_log_source(data_dir), new_path(spark, "stream-users"),
-                         agg.user_activity, ["user_id"], agg.USER_SCHEMA)
+    return run_aggregate(spark, rating_log_source(data_dir), new_path(spark, "stream-users"), agg.USERS)
 
 
 def stream_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-movie rating count and mean."""
-    return run_aggregate(spark, rating_log_source(data_dir), new_path(spark, "stream-items"),
-                         agg.item_stats, ["item_id"], agg.ITEM_SCHEMA)
+    return run_aggregate(spark, rating_log_source(data_dir), new_path(spark, "stream-items"), agg.ITEMS)
 
 
 _EVENTS_CTE = """E AS (

@@ -31,7 +31,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     user, item, rating, ts = (
         _num(f[0], _DIGITS),
         _num(f[1], _DIGITS),
-        _num(f[2], _DECIMAL),
+        F.when(f[2].rlike(_DECIMAL), f[2].try_cast("double")),  # not rounded before its range is checked
         _num(f[3], _DIGITS),
     )
     reason = (

@@ -1,104 +1,99 @@
-"""Running statistics from the rating stream with watermarked state.
-
-Valid events get an event time from ``ts``; the watermark trails the newest
-event time by ``lateness`` (events may arrive up to 31 days late, so the
-default keeps 32 days), which bounds both the de-duplication state and the
-state of time-windowed groups.  Aggregates run in update mode: every
-micro-batch emits the groups it changed with their full running values, and a
-``foreachBatch`` sink upserts them into a versioned table.  Late events
-therefore update rows that were already written.
+"""Running statistics from the rating stream.
+
+Every micro-batch first goes through ingestion, which writes each valid event
+once.  The groups that its new events touch are then computed afresh from that
+table and replace their old rows in a versioned table.  No event is ever too
+late, whatever times other events carry, no group's members sit in streaming
+state, and a batch replayed after a failure gives the same version again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.validity import valid_rating_condition
-from cinerank.streaming.ingest import rating_stream
+from cinerank.streaming import ingest
 from cinerank.streaming.tables import read_current, upsert_version
 
-DEFAULT_LATENESS = "32 days"
-
-
-def utc_date(ts):
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
+def utc_day(ts: Column) -> Column:
+    """UTC calendar date of epoch seconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(ts / F.lit(86_400)).cast("int"))
+
+
+@dataclass(frozen=True)
+class RunningAggregate:
+    """Groups by named key expressions, with the values kept for each."""
+
+    keys: dict[str, Callable[[], Column]]
+    values: Callable[[], list[Column]]
+    schema: str
+
+    def compute(self, events: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+        """The aggregate over ``events``, or only for the groups of ``touched`` events."""
+        keyed = events.withColumns({f"_{k}": e() for k, e in self.keys.items()})
+        if touched is not None:
+            groups = touched.select(*[e().alias(f"_{k}") for k, e in self.keys.items()]).distinct()
+            keyed = keyed.join(groups, [f"_{k}" for k in self.keys], "left_semi")
+        return keyed.groupBy(*[F.col(f"_{k}").alias(k) for k in self.keys]).agg(*self.values())
+
+
+ITEM_HOURS = RunningAggregate(
+    {"item_id": lambda: F.col("item_id"), "window_start": lambda: F.timestamp_seconds(F.floor(F.col("ts") / 3600) * 3600)},
+    lambda: [F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_id").alias("n_users"), F.avg("rating").alias("avg_rating")],
+    "item_id BIGINT, window_start TIMESTAMP, n_events BIGINT, n_users BIGINT, avg_rating DOUBLE",
+)
+ITEM_DAYS = RunningAggregate(
+    {"day": lambda: utc_day(F.col("ts")), "item_id": lambda: F.col("item_id")},
+    lambda: [F.count(F.lit(1)).alias("n_events")],
+    "day DATE, item_id BIGINT, n_events BIGINT",
+)
+USERS = RunningAggregate(
+    {"user_id": lambda: F.col("user_id")},
+    lambda: [F.count(F.lit(1)).alias("n_events"), F.count_distinct("item_id").alias("n_items"),
+             F.max("ts").alias("last_ts"), F.avg("rating").alias("mean_rating")],
+    "user_id BIGINT, n_events BIGINT, n_items BIGINT, last_ts BIGINT, mean_rating DOUBLE",
+)
+ITEMS = RunningAggregate(
+    {"item_id": lambda: F.col("item_id")},
+    lambda: [F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")],
+    "item_id BIGINT, n_ratings BIGINT, avg_rating DOUBLE",
+)
+
+
+def start_aggregate(spark: SparkSession, source: str, root: str, aggregate: RunningAggregate, *,
+                    max_files_per_trigger: int | None = None, copy_window: timedelta = timedelta(minutes=15)):
+    """Start (or resume) keeping ``aggregate`` up to date under ``root`` for the
+    files now in ``source``; returns the running query, which stops when caught up."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        ingest.ingest_batch(spark, batch, batch_id, f"{root}/events", copy_window)
+        events = ingest.clean_batches(spark, f"{root}/events", batch_id)
+        updates = aggregate.compute(events, events.where(F.col("batch_id") == batch_id))
+        upsert_version(spark, f"{root}/table", updates, list(aggregate.keys), batch_id)
 
-def valid_event_stream(spark: SparkSession, source: str, *, lateness: str = DEFAULT_LATENESS,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Valid events, one per event id, with ``event_time`` and a watermark."""
     schema = spark.read.parquet(source).schema
+    stream = ingest.rating_stream(spark, source, schema, max_files_per_trigger).where(valid_rating_condition())
     return (
-        rating_stream(spark, source, schema, max_files_per_trigger)
-        .where(valid_rating_condition())
-        .withColumn("event_time", F.timestamp_seconds("ts"))
-        .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-
-
-def item_hour_counts(events: DataFrame) -> DataFrame:
-    return events.groupBy("item_id", F.window("event_time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.size(F.collect_set("user_id")).cast("bigint").alias("n_users"),
-        F.avg("rating").alias("avg_rating"),
-    ).select("item_id", F.col("w.start").alias("window_start"), "n_events", "n_users", "avg_rating")
-
-
-def item_day_counts(events: DataFrame) -> DataFrame:
-    return events.groupBy(F.window("event_time", "1 day").alias("w"), "item_id").agg(
-        F.count(F.lit(1)).alias("n_events")
-    ).select(utc_date(F.col("w.start")).alias("day"), "item_id", "n_events")
-
-
-def user_activity(events: DataFrame) -> DataFrame:
-    return events.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.size(F.collect_set("item_id")).cast("bigint").alias("n_items"),
-        F.max("ts").alias("last_ts"),
-        F.avg("rating").alias("mean_rating"),
-    )
-
-
-def item_stats(events: DataFrame) -> DataFrame:
-    return events.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
-    )
-
-
-def start_upsert(spark: SparkSession, aggregated: DataFrame, keys: list[str], root: str, checkpoint: str,
-                 after=None):
-    """Run ``aggregated`` in update mode, upserting each micro-batch into the
-    versioned table at ``root``; ``after(batch_id)`` runs once a version is
-    committed.  Processes everything available, then stops."""
-    def sink(df: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, root, df, keys, batch_id)
-        if after is not None:
-            after(batch_id)
-
-    return (
-        aggregated.writeStream.outputMode("update").foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
 
 
+def current(spark: SparkSession, root: str, aggregate: RunningAggregate) -> DataFrame:
+    return read_current(spark, f"{root}/table", aggregate.schema)
+
+
 def top_items_per_day(counts: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` movies per day by event count, ties by item id."""
     w = Window.partitionBy("day").orderBy(F.col("n_events").desc(), F.col("item_id").asc())
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n).select(
         "day", "rank", "item_id", "n_events"
     )
-
-
-ITEM_HOUR_SCHEMA = "item_id BIGINT, window_start TIMESTAMP, n_events BIGINT, n_users BIGINT, avg_rating DOUBLE"
-ITEM_DAY_SCHEMA = "day DATE, item_id BIGINT, n_events BIGINT"
-USER_SCHEMA = "user_id BIGINT, n_events BIGINT, n_items BIGINT, last_ts BIGINT, mean_rating DOUBLE"
-ITEM_SCHEMA = "item_id BIGINT, n_ratings BIGINT, avg_rating DOUBLE"
-
-
-def current(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    return read_current(spark, root, schema)

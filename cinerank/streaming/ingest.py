@@ -21,6 +21,16 @@ from cinerank.session import path_exists
 from cinerank.sources.tables import FIRST_ARRIVAL_ORDER
 
 CLEAN_COLUMNS = ["event_id", "user_id", "item_id", "rating", "ts", "arrived_at"]
+# Read back with their schemas: a folder whose batches had no rows holds no file to infer one from.
+CLEAN_SCHEMA = ("event_id BIGINT, user_id BIGINT, item_id BIGINT, rating FLOAT, ts BIGINT, arrived_at TIMESTAMP, "
+                "batch_id BIGINT, arrival_month DATE")
+REJECT_SCHEMA = "event_id BIGINT, reason STRING, arrived_at TIMESTAMP, batch_id BIGINT, arrival_month DATE"
+
+
+def _written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def rating_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,11 +60,8 @@ def arrival_month(ts):
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("int")), "month")
 
 
-def _seen_ids(spark: SparkSession, folder: str, batch_id: int, since_us: int) -> DataFrame | None:
-    if not path_exists(spark, folder):
-        return None
+def _seen_ids(earlier: DataFrame, batch_id: int, since_us: int) -> DataFrame:
     month = (date(1970, 1, 1) + timedelta(days=since_us // DAY_US)).replace(day=1)
-    earlier = spark.read.parquet(folder)
     return earlier.where(
         (F.col("batch_id") < batch_id)
         & (F.col("arrival_month") >= F.lit(month))
@@ -72,10 +79,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
     if lo is None:
         return
     since_us = lo - int(copy_window.total_seconds() * 1_000_000)
-    for name in ("clean", "rejects"):
-        seen = _seen_ids(spark, f"{out}/{name}", batch_id, since_us)
-        if seen is not None:
-            firsts = firsts.join(seen, "event_id", "left_anti")
+    for name, schema in (("clean", CLEAN_SCHEMA), ("rejects", REJECT_SCHEMA)):
+        seen = _seen_ids(_written(spark, f"{out}/{name}", schema), batch_id, since_us)
+        firsts = firsts.join(seen, "event_id", "left_anti")
     tagged = firsts.withColumn("reason", reject_reason()).withColumn("arrival_month", arrival_month("arrived_at"))
     tagged = tagged.persist()
     clean = tagged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "arrival_month")
@@ -103,8 +109,13 @@ def start_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, *,
 
 def clean_events(spark: SparkSession, out: str) -> DataFrame:
     """The clean-events table written by the ingestion stream."""
-    return spark.read.parquet(f"{out}/clean").select(*CLEAN_COLUMNS)
+    return _written(spark, f"{out}/clean", CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+
+
+def clean_batches(spark: SparkSession, out: str, last_batch: int) -> DataFrame:
+    """Clean events up to a batch, with the ``batch_id`` that brought each."""
+    return _written(spark, f"{out}/clean", CLEAN_SCHEMA).where(F.col("batch_id") <= last_batch).select(*CLEAN_COLUMNS, "batch_id")
 
 
 def rejected_events(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/rejects").select("event_id", "reason")
+    return _written(spark, f"{out}/rejects", REJECT_SCHEMA).select("event_id", "reason")

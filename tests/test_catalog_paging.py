@@ -14,11 +14,20 @@ def test_global_positions_across_partitions(spark):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_large_catalog_keeps_every_movie(spark):
+    movies = spark.range(0, 400_000, 1, 11).select(
+        (F.col("id") * 7919 % 400_009).alias("movie_id"), F.concat(F.lit("movie "), F.col("id")).alias("title"))
+    got = global_positions(movies, [F.col("movie_id")], "position")
+    want = movies.withColumn("want", F.row_number().over(Window.orderBy("movie_id")))
+    assert got.count() == 400_000
+    assert got.join(want, "movie_id").where("position <> want").count() == 0
+
+
 def test_pages_past_the_end_are_empty(spark):
     cat = spark.range(1, 46).select(
         F.col("id").alias("movie_id"), F.concat(F.lit("t"), F.col("id")).alias("title"),
         F.lit("").alias("genre_string")).repartition(5)
-    req = spark.createDataFrame([(1, 1, 20), (2, 3, 20), (3, 4, 20), (4, 2, 45)],
+    req = spark.createDataFrame([(1, 1, 20), (2, 3, 20), (3, 4, 20), (4, 2, 45), (5, 50_000_000, 100)],
                                 "request_id BIGINT, page INT, page_size INT")
     rows = catalog_pages(req, cat).collect()
     by_req = {}
@@ -26,5 +35,5 @@ def test_pages_past_the_end_are_empty(spark):
         by_req.setdefault(r.request_id, []).append((r.position, r.movie_id))
     assert sorted(by_req[1]) == [(i, i) for i in range(1, 21)]
     assert sorted(by_req[2]) == [(i, 40 + i) for i in range(1, 6)]
-    assert 3 not in by_req and 4 not in by_req
+    assert not {3, 4, 5} & set(by_req)
     assert {r.total for r in rows} == {45}

@@ -147,19 +147,24 @@ def test_blocked_scorer_independent_of_block_sizes(spark):
         assert list(grp.item_id) == cand[:7]
 
 
-# The small in-memory fixture: five movies and ten ratings (made up for the test).
+# Five movies and nine ratings made up for these tests.  Beside the year, which
+# all share, only "drama", "harbor" and "storm" occur twice.
 FIX_MOVIES = [
-    (1, "Toy Story (1995)", ["Animation", "Comedy"]),
-    (2, "GoldenEye (1995)", ["Action", "Thriller"]),
-    (3, "Four Rooms (1995)", ["Thriller"]),
-    (4, "Get Shorty (1995)", ["Action", "Comedy"]),
-    (5, "Copycat (1995)", ["Crime", "Thriller"]),
+    (2, "Harbor Lights (2003)", ["Drama"]),
+    (7, "Harbor Storm (2003)", ["Drama"]),
+    (9, "Paper Storm (2003)", ["Comedy"]),
+    (12, "Tin Orchard (2003)", ["Western"]),
+    (20, "Cold Engine (2003)", ["Horror"]),
 ]
 FIX_RATINGS = [
-    (1, 1, 1, 5.0, 1000), (2, 1, 2, 3.0, 1001), (3, 1, 3, 4.0, 1002), (4, 2, 1, 4.0, 1003),
-    (5, 2, 4, 2.0, 1004), (6, 3, 2, 5.0, 1005), (7, 3, 3, 3.0, 1006), (8, 4, 1, 4.0, 1007),
-    (9, 4, 5, 5.0, 1008), (10, 5, 3, 2.0, 1009),
+    (1, 1, 2, 5.0, 50), (2, 1, 12, 2.0, 60), (3, 3, 9, 4.5, 55), (4, 3, 2, 1.0, 70), (5, 4, 20, 3.0, 10),
+    (6, 6, 7, 4.0, 20), (7, 6, 9, 1.5, 30), (8, 8, 12, 4.5, 40), (9, 8, 7, 2.5, 90),
 ]
+# A word of two movies weighs ln(6/3), a word of one ln(6/2).
+TWO, ONE = np.log(2), np.log(3)
+LIGHTS, STORM, PAPER = np.sqrt(2 * TWO**2 + ONE**2), np.sqrt(3) * TWO, np.sqrt(TWO**2 + 2 * ONE**2)
+LIGHTS_STORM = 2 * TWO**2 / (LIGHTS * STORM)
+STORM_PAPER = TWO**2 / (STORM * PAPER)
 
 
 @pytest.fixture()
@@ -178,24 +183,22 @@ def _pairs(index):
 
 def test_fixture_similarities(spark, fixture_tables):
     movies, _ = fixture_tables
-    assert _pairs(content.fit_content_index(movies, 64)) == {
-        (2, 5): 0.119883, (2, 4): 0.087431, (4, 5): 0.087431
-    }
-    assert _pairs(content.fit_content_index(movies, 512)) == {(4, 5): 0.217403}
     exact = content.fit_content_index(movies, None)
-    assert exact.vectors.where(F.col("feature") == "1995").count() == 0
+    hashed = content.fit_content_index(movies, 4096)  # wide enough for these words not to collide
+    assert _pairs(hashed) == pytest.approx({(2, 7): LIGHTS_STORM, (7, 9): STORM_PAPER}, abs=1e-6)
+    assert exact.vectors.where(F.col("feature") == "2003").count() == 0
 
 
 def test_fixture_content_recommendations(spark, fixture_tables):
     movies, ratings = fixture_tables
-    index = content.fit_content_index(movies, 64)
+    index = content.fit_content_index(movies, 4096)
     got = content.content_recommend(ratings, index, 10).orderBy("user_id", "rank").collect()
     by_user = {}
     for r in got:
         by_user.setdefault(r.user_id, []).append((r.movie_id, r.score))
-    assert by_user[1] == [(4, 0.0), (5, 0.0)]
-    assert by_user[3] == [(5, 0.119883), (4, 0.087431), (1, 0.0)]
-    assert 5 not in by_user
+    assert [m for m, _ in by_user[1]] == [7, 9, 20] and by_user[1][0][1] == pytest.approx(LIGHTS_STORM, abs=1e-6)
+    assert [m for m, _ in by_user[3]] == [7, 12, 20] and by_user[3][0][1] == pytest.approx(STORM_PAPER, abs=1e-6)
+    assert 4 not in by_user
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
