@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import (
-    decontamination, fingerprints, mixing, near_duplicates, quality, repeated_passages, secrets, token_counts,
-    token_packing,
+    decontamination, fingerprints, line_dedup, mixing, near_duplicates, quality, repeated_passages, secrets,
+    token_counts, token_packing,
 )
 from cinerank.session import materialize
 from cinerank.sources.tables import read_table
@@ -90,3 +90,8 @@ def pack_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as packed rows of 2,048 token ids."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return token_packing.pack_tokens(docs, token_counts.default_model_path("byte_bpe_50k.tiktoken"))
+
+
+def find_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the lines that nearly repeat an earlier line of the corpus."""
+    return line_dedup.find_similar_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
