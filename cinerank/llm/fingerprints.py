@@ -70,8 +70,10 @@ def parse_level(names: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
     first = np.searchsorted(at, first)
     begins = first[:-1][np.diff(first) > 0]
     label = _labels(names, begins)
-    cut = np.zeros(len(names), bool)
-    cut[1:-1] = (label[1:-1] < label[:-2]) & (label[1:-1] <= label[2:])
+    after = np.append(label[1:], np.uint8(255))
+    after[begins[1:] - 1] = 255  # a text's end doesn't see the next text
+    cut = label <= after
+    cut[1:] &= label[1:] < label[:-1]
     cut[begins] = True
     starts = np.flatnonzero(cut)
     return packed_text.run_hashes(names, starts, np.append(starts[1:], len(names))), np.searchsorted(starts, first)
