@@ -14,7 +14,8 @@ from cinerank.plans.sql_common import (
     SPLIT_CTE,
     VALID_RATINGS_CTE,
 )
-from cinerank.sources.tables import catalog, read_table, valid_ratings
+from cinerank.functions.validity import valid_rating_condition
+from cinerank.sources.tables import catalog, first_arrivals, read_table, valid_ratings
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,3 +352,31 @@ A AS (SELECT count(*) AS n_users, sum(hits)::DOUBLE / (count(*) * 10) AS p, sum(
 SELECT n_users, p AS precision, r AS recall,
        CASE WHEN p IS NULL OR r IS NULL THEN NULL WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0.0 END AS f1
 FROM A"""
+
+
+def rerating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, how often users re-rate a movie and how far the rating moves."""
+    events = read_table(spark, data_dir, "user_ratings").where(valid_rating_condition())
+    return stats.rerating_report(first_arrivals(events, ["user_id", "item_id", "rating", "ts", "source"]))
+
+
+RERATING_REPORT_SQL = f"""WITH R AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id {FIRST_ARRIVAL}) AS _k FROM user_ratings
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+      AND rating >= 1 AND rating <= 5 AND ts >= 0 AND ts <= 9999999999) WHERE _k = 1),
+D AS (SELECT source, CAST(rating AS DOUBLE) - lag(rating) OVER (PARTITION BY user_id, item_id ORDER BY ts, event_id) AS d FROM R)
+SELECT source, count(*) AS n_ratings, count(d) AS n_reratings, count(d) / count(*) AS p_rerating,
+       avg(d) AS mean_change, avg(abs(d)) AS mean_abs_change FROM D GROUP BY source"""
+
+
+def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the share of liked ratings that falls on each genre."""
+    liked = prepare.liked_ratings(_ratings(spark, data_dir))
+    return stats.user_genre_affinity(liked, catalog(read_table(spark, data_dir, "movies")))
+
+
+USER_GENRE_AFFINITY_SQL = f"""WITH {VALID_RATINGS_CTE}, {CATALOG_CTE},
+L AS (SELECT user_id, genres FROM R JOIN C ON item_id = movie_id WHERE rating >= 3.5),
+T AS (SELECT user_id, count(*) AS n FROM L GROUP BY user_id),
+G AS (SELECT user_id, unnest(genres) AS genre FROM L)
+SELECT user_id, genre, count(*) AS n_liked, count(*) / any_value(n) AS share FROM G JOIN T USING (user_id) GROUP BY 1, 2"""

@@ -44,6 +44,8 @@ CASES = [
     (rr.baseline_scores, rr.BASELINE_SCORES_SQL),
     (rr.baseline_rmse, rr.BASELINE_RMSE_SQL),
     (rr.precision_recall_at_k, rr.PRECISION_RECALL_AT_K_SQL),
+    (rr.rerating_report, rr.RERATING_REPORT_SQL),
+    (rr.user_genre_affinity, rr.USER_GENRE_AFFINITY_SQL),
 ]
 
 
