@@ -29,75 +29,85 @@ COUNTERS = 4096
 _HASH_BITS = 51
 
 
-def _elements(line: Column, shingle: int) -> Column:
-    """Distinct hashes of the line's elements, given the hashes of its words."""
-    run = lambda i: F.xxhash64(*[F.get(line, i + k) for k in range(shingle)])
-    return (F.when(F.size(line) == 0, F.array().cast("array<bigint>"))
-            .when(F.size(line) < shingle, F.array(F.xxhash64(line)))
-            .otherwise(F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(line) - shingle), run))))
-
-
-def _worded_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    words = F.split(F.trim(F.regexp_replace(F.lower("_line"), r"[\t\x0B\f\r ]+", " ")), " ")
-    return (docs.select(F.col(doc_id).alias("doc"), F.posexplode(F.split(F.coalesce(text, F.lit("")), "\n")).alias("line_no", "_line"))
-            .select("doc", "line_no", F.filter(words, lambda w: w != "").alias("words")))
-
-
-def _ranks(lines: DataFrame, shingle: int) -> DataFrame:
-    """One row: the rank by frequency of each counter."""
-    counts = (lines.select(F.explode(_elements(F.col("words"), shingle)).alias("e"))
-              .groupBy(F.pmod("e", F.lit(COUNTERS)).cast("int").alias("c")).agg(F.count(F.lit(1)).alias("n")))
+def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(doc, line_no, line): lower case, with spaces as the only blanks."""
+    plain = F.lower(F.coalesce(text, F.lit("")))
+    for blank in "\t\x0b\f\r":
+        plain = F.replace(plain, F.lit(blank), F.lit(" "))
+    # The outer form keeps the optimizer from splitting every text once more in a filter.
+    return docs.select(F.col(doc_id).alias("doc"), F.posexplode_outer(F.split(plain, "\n")).alias("line_no", "line"))
+
+
+def _with_elements(lines: DataFrame, shingle: int) -> DataFrame:
+    """``lines`` with the distinct hashes of each line's elements in place of its text."""
+    words = F.transform(F.array_remove(F.split("line", " "), ""), lambda word: F.xxhash64(word))
+    run = lambda word, i: F.xxhash64(word, *[F.get("_words", i + k) for k in range(1, shingle)])
+    n = F.size("_words")
+    elements = (F.when(n == 0, F.array().cast("array<bigint>"))
+                .when(n < shingle, F.array(F.xxhash64("_words")))
+                .otherwise(F.array_distinct(F.transform(F.slice("_words", 1, F.greatest(n - shingle + 1, F.lit(0))), run))))
+    return lines.withColumn("_words", words).withColumn("elements", elements).drop("line", "_words")
+
+
+def _ranks(lines: DataFrame) -> DataFrame:
+    """One row: the rank by frequency of each counter, in the bits above an element's own."""
+    # The outer form, again, so that no filter computes the elements a second time.
+    counts = (lines.select(F.explode_outer("elements").alias("e"))
+              .groupBy(F.col("e").bitwiseAND(COUNTERS - 1).cast("int").alias("c")).agg(F.count(F.lit(1)).alias("n")))
     every = lines.sparkSession.range(COUNTERS).select(F.col("id").cast("int").alias("c")).join(counts, "c", "left").fillna(0, ["n"])
     by_count = every.agg(F.sort_array(F.collect_list(F.struct("n", "c"))).alias("o"))  # a fixed number of rows
     ranked = by_count.select(F.posexplode("o").alias("rank", "o")).select("rank", F.col("o.c").alias("c"))
-    return ranked.agg(F.transform(F.sort_array(F.collect_list(F.struct("c", "rank"))), lambda s: s["rank"].cast("bigint")).alias("ranks"))
+    return ranked.agg(F.transform(F.sort_array(F.collect_list(F.struct("c", "rank"))),
+                                  lambda s: F.shiftleft(s["rank"].cast("bigint"), _HASH_BITS)).alias("ranks"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keys of lines with a pair (key, earlier) whose full sets are similar enough."""
-    side = lambda key, name: sets.select(F.col("key").alias(key), F.col("elements").alias(name))
-    both = pairs.join(side("key", "_a"), "key").join(side("earlier", "_b"), "earlier")
+    """Lines with a pair (line, earlier) whose full sets are similar enough."""
+    side = lambda line, name: sets.select(F.col("line").alias(line), F.col("elements").alias(name))
+    both = pairs.join(side("line", "_a"), "line").join(side("earlier", "_b"), "earlier")
     common = F.size(F.array_intersect("_a", "_b"))
-    return both.where((100 + percent) * common >= percent * (F.size("_a") + F.size("_b"))).select("key").distinct()
+    return both.where((100 + percent) * common >= percent * (F.size("_a") + F.size("_b"))).select("line").distinct()
 
 
 def find_similar_lines(docs: DataFrame, *, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_lines, removed_lines): numbers, from 0, of each document's lines to remove."""
-    worded = _worded_lines(docs, doc_id, text)
-    ranks = materialize(_ranks(worded, shingle), "ranks")
-    value = lambda e: F.shiftleft(F.get("ranks", F.pmod(e, F.lit(COUNTERS)).cast("int")), _HASH_BITS).bitwiseOR(
-        F.shiftrightunsigned(e, 64 - _HASH_BITS))
-    ordered = (worded.select("doc", "line_no", _elements(F.col("words"), shingle).alias("_e")).crossJoin(F.broadcast(ranks))  # one row
-               .select("doc", "line_no", F.sort_array(F.transform("_e", value)).alias("elements")))
+    found = _with_elements(_lines(docs, doc_id, text), shingle)
+    ranks = materialize(_ranks(found), "ranks")
+    ranked = lambda e: F.get("ranks", e.bitwiseAND(COUNTERS - 1)).bitwiseOR(F.shiftrightunsigned(e, 64 - _HASH_BITS))
+    ordered = (found.crossJoin(F.broadcast(ranks))  # one row
+               .select("doc", "line_no", F.sort_array(F.transform("elements", ranked)).alias("elements")))
     n = F.size("elements")
     lines = materialize(ordered.select(
         "doc", "line_no", F.when(n > 0, F.xxhash64("elements", n)).alias("key"), n.alias("n"),
         F.slice("elements", 1, n - F.ceil(n * percent / 100).cast("int") + 1).alias("first_elements")), "lines")
 
-    # Equal sets are one line from here on, in the place of the first.
-    firsts = materialize(lines.where("key is not null").groupBy("key").agg(F.min(F.struct("doc", "line_no")).alias("at")), "first-lines")
-    spread = lines.join(firsts, "key").where(F.struct("doc", "line_no") == F.col("at")).dropDuplicates(["key"])
-    holders = spread.select("key", "at", "n", F.posexplode("first_elements").alias("place", "element"))
-    shared = holders.groupBy("element").agg(F.count(F.lit(1)).alias("_c"), F.min("at").alias("_first")).where("_c > 1")
-    holders = materialize(holders.join(shared.select("element", "_first"), "element"), "holders")
-
-    wanted = holders.select("key", "at").distinct()
-    some = docs.join(wanted.select(F.col("at.doc").alias(doc_id)).distinct(), doc_id, "left_semi")
-    sets = materialize(
-        _worded_lines(some, doc_id, text).join(wanted.select("key", "at.*"), ["doc", "line_no"]).dropDuplicates(["key"])
-        .select("key", _elements(F.col("words"), shingle).alias("elements")), "sets")
-
-    later = holders.select("element", "key", "at", "n", (F.col("n") - F.col("place")).alias("left"), "_first")
-    earlier = later.select("element", F.col("key").alias("earlier"), F.col("at").alias("_at"), F.col("n").alias("_n"),
-                           F.col("left").alias("_left"), (F.col("at") == F.col("_first")).alias("_is_first"))
+    # Equal sets are one line from here on, in the place of the first.  Its number grows with that place.
+    distinct = materialize(
+        lines.where("key is not null").groupBy("key")
+        .agg(F.min(F.struct("doc", "line_no")).alias("at"), F.first("n").alias("n"), F.first("first_elements").alias("first_elements"))
+        .orderBy("at").withColumn("line", F.monotonically_increasing_id()), "distinct-lines")
+    holders = distinct.select("line", "n", F.posexplode("first_elements").alias("place", "element"))
+    shared = materialize(holders.groupBy("element").agg(F.count(F.lit(1)).alias("_c"), F.min("line").alias("_first"))
+                         .where("_c > 1").drop("_c"), "shared")
+    holders = materialize(holders.join(shared, "element").withColumn("left", F.col("n") - F.col("place")).drop("place"), "holders")
+
+    wanted = distinct.join(holders.select("line").distinct(), "line").select(F.col("line").alias("_line"), "at.*")
+    text_of = _lines(docs, doc_id, text).withColumnRenamed("doc", "_doc").withColumnRenamed("line_no", "_no")
+    text_of = text_of.join(wanted, F.col("_doc").eqNullSafe(F.col("doc")) & (F.col("_no") == F.col("line_no")))
+    sets = materialize(_with_elements(text_of.select("_line", "line"), shingle).withColumnRenamed("_line", "line")
+                       .dropDuplicates(["line"]), "sets")
+
+    earlier = holders.select("element", F.col("line").alias("earlier"), F.col("n").alias("_n"), F.col("left").alias("_left"),
+                             (F.col("line") == F.col("_first")).alias("_is_first"))
     enough = (100 + percent) * F.least("left", "_left") >= percent * (F.col("n") + F.col("_n"))
-    meet = lambda a, b: a.join(b, "element").where((F.col("_at") < F.col("at")) & enough).select("key", "earlier").distinct()
-    matched = materialize(_similar(meet(later, earlier.where("_is_first")), sets, percent), "matched")
-    rest = _similar(meet(later.join(matched, "key", "left_anti"), earlier.where("not _is_first")), sets, percent)
-    matched = materialize(matched.unionByName(rest), "matched").withColumn("_matched", F.lit(True))
+    meet = lambda a, b: a.join(b, "element").where((F.col("earlier") < F.col("line")) & enough).select("line", "earlier").distinct()
+    matched = materialize(_similar(meet(holders, earlier.where("_is_first")), sets, percent), "matched")
+    rest = _similar(meet(holders.join(matched, "line", "left_anti"), earlier.where("not _is_first")), sets, percent)
+    matched = matched.unionByName(rest).withColumn("_matched", F.lit(True))
 
+    firsts = materialize(distinct.select("key", "at", "line").join(matched, "line", "left").drop("line"), "first-lines")
     gone = F.coalesce("_matched", F.lit(False)) | (F.col("at") != F.struct("doc", "line_no"))
-    return (lines.select("doc", "line_no", "key").join(firsts, "key", "left").join(matched, "key", "left")
+    return (lines.select("doc", "line_no", "key").join(firsts, "key", "left")
             .groupBy(F.col("doc").alias(doc_id))
             .agg(F.count(F.lit(1)).alias("n_lines"), F.sort_array(F.collect_list(F.when(gone, F.col("line_no")))).alias("removed_lines")))
 
