@@ -37,9 +37,10 @@ def _seeds(table: DataFrame, key: str, at: str) -> DataFrame:
     """(key, at, seed) for every stretch of ``table``'s ``words``."""
     seed = lambda i, m: F.xxhash64(F.lit(m), *[F.get("words", i + place) for place in MASKS[m]])
     stretches = F.sequence(F.lit(0), F.size("words") - SPAN)
-    return (table.where(F.size("words") >= SPAN)
-            .select(key, F.posexplode(F.transform(stretches, lambda i: F.struct(*[seed(i, m).alias(f"s{m}") for m in range(len(MASKS))])))
-                    .alias(at, "_s"))
+    seeds = F.transform(stretches, lambda i: F.struct(*[seed(i, m).alias(f"s{m}") for m in range(len(MASKS))]))
+    # The outer form keeps the optimizer from hashing all words once more in a filter.
+    return (table.select(key, F.posexplode_outer(F.when(F.size("words") >= SPAN, seeds)).alias(at, "_s"))
+            .where(F.col(at).isNotNull())
             .select(key, at, F.explode(F.array(*[F.col("_s")[f"s{m}"] for m in range(len(MASKS))])).alias("seed")))
 
 
