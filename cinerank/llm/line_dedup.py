@@ -13,73 +13,134 @@ verified on the full sets.  Equal sets are one from the start.  Since one earlie
 match is enough, each line first meets only the earliest holder of an element;
 the others come into play for lines that are still without a match.
 
-Everything is built from DataFrame functions.  Lines without words always stay.
-Null counts as the empty text.  Rows that repeat an id count as one document
-whose lines come twice; rows without an id come first in order.
+The join is built from DataFrame functions.  Only the sets themselves are made in
+NumPy, a batch of texts at a time, because array functions take several times as
+long for each word.
+
+Lines without words always stay.  Null counts as the empty text.  Rows that
+repeat an id count as one document whose lines come twice; rows without an id
+come first in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cinerank.llm import packed_text
 from cinerank.session import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 COUNTERS = 4096
 _HASH_BITS = 51
 
 
-def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(doc, line_no, line): lower case, with spaces as the only blanks."""
-    plain = F.lower(F.coalesce(text, F.lit("")))
-    for blank in "\t\x0b\f\r":
-        plain = F.replace(plain, F.lit(blank), F.lit(" "))
-    # The outer form keeps the optimizer from splitting every text once more in a filter.
-    return docs.select(F.col(doc_id).alias("doc"), F.posexplode_outer(F.split(plain, "\n")).alias("line_no", "line"))
-
-
-def _with_elements(lines: DataFrame, shingle: int) -> DataFrame:
-    """``lines`` with the distinct hashes of each line's elements in place of its text."""
-    words = F.transform(F.array_remove(F.split("line", " "), ""), lambda word: F.xxhash64(word))
-    run = lambda word, i: F.xxhash64(word, *[F.get("_words", i + k) for k in range(1, shingle)])
-    n = F.size("_words")
-    elements = (F.when(n == 0, F.array().cast("array<bigint>"))
-                .when(n < shingle, F.array(F.xxhash64("_words")))
-                .otherwise(F.array_distinct(F.transform(F.slice("_words", 1, F.greatest(n - shingle + 1, F.lit(0))), run))))
-    return lines.withColumn("_words", words).withColumn("elements", elements).drop("line", "_words")
-
-
-def _ranks(lines: DataFrame) -> DataFrame:
-    """One row: the rank by frequency of each counter, in the bits above an element's own."""
-    # The outer form, again, so that no filter computes the elements a second time.
-    counts = (lines.select(F.explode_outer("elements").alias("e"))
-              .groupBy(F.col("e").bitwiseAND(COUNTERS - 1).cast("int").alias("c")).agg(F.count(F.lit(1)).alias("n")))
-    every = lines.sparkSession.range(COUNTERS).select(F.col("id").cast("int").alias("c")).join(counts, "c", "left").fillna(0, ["n"])
-    by_count = every.agg(F.sort_array(F.collect_list(F.struct("n", "c"))).alias("o"))  # a fixed number of rows
-    ranked = by_count.select(F.posexplode("o").alias("rank", "o")).select("rank", F.col("o.c").alias("c"))
-    return ranked.agg(F.transform(F.sort_array(F.collect_list(F.struct("c", "rank"))),
-                                  lambda s: F.shiftleft(s["rank"].cast("bigint"), _HASH_BITS)).alias("ranks"))
-
-
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _elements(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(lines in each text, hash of each element, line of each element)."""
+    data, offsets = packed_text.utf8(texts)
+    breaks = np.flatnonzero(data == 10) + 1
+    in_text = np.diff(np.searchsorted(breaks, offsets, side="right")) + 1
+    begins, ends, first = packed_text.word_bounds(data, np.sort(np.concatenate([offsets, breaks])))
+    words = packed_text.word_hashes(data, begins, ends)
+    starts, line = packed_text.window_starts(first, shingle)
+    short = np.flatnonzero((np.diff(first) > 0) & (np.diff(first) < shingle))
+    stops = np.concatenate([starts + shingle, first[short + 1]])
+    return in_text, packed_text.run_hashes(words, np.concatenate([starts, first[short]]), stops), np.concatenate([line, short])
+
+
+def _distinct(elements: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct elements, in order, and their lines."""
+    order = np.lexsort((elements, line))
+    elements, line = elements[order], line[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (elements[1:] != elements[:-1]) | (line[1:] != line[:-1])
+    return elements[new], line[new]
+
+
+def _ranks(texts: DataFrame, shingle: int) -> np.ndarray:
+    """The rank by frequency of each counter, in the bits above an element's own."""
+
+    def count(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for part in packed_text.bounded_slices(batch, "_text"):
+                total += np.bincount((_elements(part.column("_text"), shingle)[1] % COUNTERS).astype(np.int64), minlength=COUNTERS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS)), pa.array(total)], names=["counter", "n"])
+
+    counts = np.zeros(COUNTERS, np.int64)
+    parts = texts.select("_text").mapInArrow(count, "counter bigint, n bigint")
+    for row in parts.groupBy("counter").agg(F.sum("n").alias("n")).collect():  # one row for each counter
+        counts[row["counter"]] = row["n"]
+    ranks = np.empty(COUNTERS, np.uint64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(COUNTERS)
+    return ranks << np.uint64(_HASH_BITS)
+
+
+def _line_sets(texts: DataFrame, shingle: int, ranks: np.ndarray, percent: int) -> DataFrame:
+    """A row for each line of ``_text``, with the other columns, ``line_no``, ``key``
+    (a hash of the set, null for an empty one), its size ``n`` and its
+    ``first_elements``, the rarest, as many as the prefix filter needs."""
+    kept = [c for c in texts.columns if c != "_text"]
+    schema = T.StructType([texts.schema[c] for c in kept] + [
+        T.StructField("line_no", T.IntegerType()), T.StructField("key", T.LongType()), T.StructField("n", T.IntegerType()),
+        T.StructField("first_elements", T.ArrayType(T.LongType()))])
+
+    def run(batches):
+        for batch in batches:
+            for part in packed_text.bounded_slices(batch, "_text"):
+                in_text, hashes, line = _elements(part.column("_text"), shingle)
+                ranked = ranks[(hashes % COUNTERS).astype(np.int64)] | (hashes >> np.uint64(64 - _HASH_BITS))
+                elements, line = _distinct(ranked, line)
+                n = np.bincount(line, minlength=in_text.sum())
+                stops = np.cumsum(n)
+                full = np.flatnonzero(n)
+                key = np.zeros(len(n), np.uint64)
+                key[full] = packed_text.run_hashes(elements, (stops - n)[full], stops[full])
+                needed = np.minimum(n, n + 1 - (n * percent + 99) // 100)
+                first = elements[np.arange(len(line)) - (stops - n)[line] < needed[line]]
+                text = np.repeat(np.arange(len(in_text)), in_text)
+                number = np.arange(len(text)) - (np.cumsum(in_text) - in_text)[text]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(c).take(pa.array(text)) for c in kept]
+                    + [pa.array(number, pa.int32()), pa.array(key.view(np.int64), mask=n == 0), pa.array(n, pa.int32()),
+                       pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(needed)), pa.int32()), pa.array(first.view(np.int64)))],
+                    names=schema.names)
+
+    return texts.mapInArrow(run, schema)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Lines with a pair (line, earlier) whose full sets are similar enough."""
-    side = lambda line, name: sets.select(F.col("line").alias(line), F.col("elements").alias(name))
+
+    def verify(batches):
+        for batch in batches:
+            for part in packed_text.bounded_slices(batch, "_a"):
+                sides = [_distinct(*_elements(part.column(side), shingle)[1:]) for side in ("_a", "_b")]
+                elements, pair = (np.concatenate(both) for both in zip(*sides))
+                order = np.lexsort((elements, pair))
+                elements, pair = elements[order], pair[order]
+                twice = (elements[1:] == elements[:-1]) & (pair[1:] == pair[:-1])
+                common = np.bincount(pair[1:][twice], minlength=part.num_rows)
+                similar = (100 + percent) * common >= percent * np.bincount(pair, minlength=part.num_rows)
+                yield part.select(["line"]).filter(pa.array(similar))
+
+    side = lambda line, name: texts.select(F.col("line").alias(line), F.col("line_text").alias(name))
     both = pairs.join(side("line", "_a"), "line").join(side("earlier", "_b"), "earlier")
-    common = F.size(F.array_intersect("_a", "_b"))
-    return both.where((100 + percent) * common >= percent * (F.size("_a") + F.size("_b"))).select("line").distinct()
+    return both.select("line", "_a", "_b").mapInArrow(verify, "line bigint").distinct()
 
 
 def find_similar_lines(docs: DataFrame, *, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_lines, removed_lines): numbers, from 0, of each document's lines to remove."""
-    found = _with_elements(_lines(docs, doc_id, text), shingle)
-    ranks = materialize(_ranks(found), "ranks")
-    ranked = lambda e: F.get("ranks", e.bitwiseAND(COUNTERS - 1)).bitwiseOR(F.shiftrightunsigned(e, 64 - _HASH_BITS))
-    ordered = (found.crossJoin(F.broadcast(ranks))  # one row
-               .select("doc", "line_no", F.sort_array(F.transform("elements", ranked)).alias("elements")))
-    n = F.size("elements")
-    lines = materialize(ordered.select(
-        "doc", "line_no", F.when(n > 0, F.xxhash64("elements", n)).alias("key"), n.alias("n"),
-        F.slice("elements", 1, n - F.ceil(n * percent / 100).cast("int") + 1).alias("first_elements")), "lines")
+    texts = docs.select(F.col(doc_id).alias("doc"), F.lower(text).alias("_text"))
+    ranks = _ranks(texts, shingle)
+    lines = materialize(_line_sets(texts, shingle, ranks, percent), "lines")
 
     # Equal sets are one line from here on, in the place of the first.  Its number grows with that place.
     distinct = materialize(
@@ -91,18 +152,21 @@ def find_similar_lines(docs: DataFrame, *, shingle: int = 5, percent: int = 80,
                          .where("_c > 1").drop("_c"), "shared")
     holders = materialize(holders.join(shared, "element").withColumn("left", F.col("n") - F.col("place")).drop("place"), "holders")
 
-    wanted = distinct.join(holders.select("line").distinct(), "line").select(F.col("line").alias("_line"), "at.*")
-    text_of = _lines(docs, doc_id, text).withColumnRenamed("doc", "_doc").withColumnRenamed("line_no", "_no")
+    # Lines that share an element are verified from their text, which is smaller than their sets.
+    # The outer form keeps the optimizer from splitting every text a second time in a filter.
+    wanted = distinct.join(holders.select("line").distinct(), "line").select("line", F.col("key").alias("_key"), "at.*")
+    text_of = texts.select(F.col("doc").alias("_doc"), F.posexplode_outer(F.split("_text", "\n")).alias("_no", "_text"))
     text_of = text_of.join(wanted, F.col("_doc").eqNullSafe(F.col("doc")) & (F.col("_no") == F.col("line_no")))
-    sets = materialize(_with_elements(text_of.select("_line", "line"), shingle).withColumnRenamed("_line", "line")
-                       .dropDuplicates(["line"]), "sets")
+    # Rows that repeat an id can hold other texts: the key tells which one is meant.
+    text_of = _line_sets(text_of.select("line", "_key", "_text", F.col("_text").alias("line_text")), shingle, ranks, percent)
+    text_of = materialize(text_of.where("key = _key").select("line", "line_text").dropDuplicates(["line"]), "line-texts")
 
     earlier = holders.select("element", F.col("line").alias("earlier"), F.col("n").alias("_n"), F.col("left").alias("_left"),
                              (F.col("line") == F.col("_first")).alias("_is_first"))
     enough = (100 + percent) * F.least("left", "_left") >= percent * (F.col("n") + F.col("_n"))
     meet = lambda a, b: a.join(b, "element").where((F.col("earlier") < F.col("line")) & enough).select("line", "earlier").distinct()
-    matched = materialize(_similar(meet(holders, earlier.where("_is_first")), sets, percent), "matched")
-    rest = _similar(meet(holders.join(matched, "line", "left_anti"), earlier.where("not _is_first")), sets, percent)
+    matched = materialize(_similar(meet(holders, earlier.where("_is_first")), text_of, shingle, percent), "matched")
+    rest = _similar(meet(holders.join(matched, "line", "left_anti"), earlier.where("not _is_first")), text_of, shingle, percent)
     matched = matched.unionByName(rest).withColumn("_matched", F.lit(True))
 
     firsts = materialize(distinct.select("key", "at", "line").join(matched, "line", "left").drop("line"), "first-lines")

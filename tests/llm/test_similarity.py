@@ -83,6 +83,14 @@ def test_lines(docs, texts):
     assert {r.doc_id: r.text or "" for r in got.collect()} == want
 
 
+def test_lines_of_repeated_and_missing_ids(spark):
+    one, two = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(1, one), (1, two), (None, "c d"), (None, None), (2, one + " end"), (3, "new\n" + two + " end"), (4, "C  D\n\n")]
+    got = line_dedup.find_similar_lines(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {r.doc_id: (r.n_lines, r.removed_lines) for r in got} == {
+        None: (2, []), 1: (2, []), 2: (1, [0]), 3: (2, [1]), 4: (3, [0])}
+
+
 def test_benchmark_passages(spark, docs):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon"
     changed = item.replace("delta", "DELTA,").replace("kappa", "other").split()
