@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,12 +66,12 @@ ITEMS = RunningAggregate(
 
 
 def start_aggregate(spark: SparkSession, source: str, root: str, aggregate: RunningAggregate, *,
-                    max_files_per_trigger: int | None = None, copy_window: timedelta = timedelta(minutes=15)):
+                    max_files_per_trigger: int | None = None):
     """Start (or resume) keeping ``aggregate`` up to date under ``root`` for the
     files now in ``source``; returns the running query, which stops when caught up."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ingest.ingest_batch(spark, batch, batch_id, f"{root}/events", copy_window)
+        ingest.ingest_batch(spark, batch, batch_id, f"{root}/events")
         events = ingest.clean_batches(spark, f"{root}/events", batch_id)
         updates = aggregate.compute(events, events.where(F.col("batch_id") == batch_id))
         upsert_version(spark, f"{root}/table", updates, list(aggregate.keys), batch_id)

@@ -2,17 +2,15 @@
 
 Each micro-batch collapses copies of an event to the first arrival, splits
 valid events from rejects and drops event ids already written by earlier
-batches.  Copies arrive within ``copy_window`` of the first one, so only
-output partitions of the arrival dates inside that window are read back: the
-de-duplication state is bounded by the window, not by the log.  Each batch
+batches.  A copy may arrive any time after the first one, so new ids are compared
+with all ids written so far.  Only the id column is read for that, and the join
+shuffles and spills, so memory does not grow with the log.  Each batch
 writes into its own ``batch_id=`` folder, overwritten on replay, so restarts
 from the checkpoint neither lose nor repeat rows.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,28 +58,21 @@ def arrival_month(ts):
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("int")), "month")
 
 
-def _seen_ids(earlier: DataFrame, batch_id: int, since_us: int) -> DataFrame:
-    month = (date(1970, 1, 1) + timedelta(days=since_us // DAY_US)).replace(day=1)
-    return earlier.where(
-        (F.col("batch_id") < batch_id)
-        & (F.col("arrival_month") >= F.lit(month))
-        & (F.unix_micros("arrived_at") >= F.lit(since_us))
-    ).select("event_id")
+def _seen_ids(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """Ids of all events, valid or not, that earlier batches wrote."""
+    clean, rejects = (_written(spark, f"{out}/{name}", schema).where(F.col("batch_id") < batch_id).select("event_id")
+                      for name, schema in (("clean", CLEAN_SCHEMA), ("rejects", REJECT_SCHEMA)))
+    return clean.unionAll(rejects)
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
-                 copy_window: timedelta = timedelta(minutes=15)) -> None:
+def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
+    if batch.isEmpty():
+        return
     cols = ["user_id", "item_id", "rating", "ts", "arrived_at", "source"]
     firsts = batch.groupBy("event_id").agg(
         F.min_by(F.struct(*cols), F.struct(*FIRST_ARRIVAL_ORDER)).alias("_e")
     ).select("event_id", *[F.col("_e")[c].alias(c) for c in cols])
-    lo = firsts.agg(F.min(F.unix_micros("arrived_at"))).first()[0]
-    if lo is None:
-        return
-    since_us = lo - int(copy_window.total_seconds() * 1_000_000)
-    for name, schema in (("clean", CLEAN_SCHEMA), ("rejects", REJECT_SCHEMA)):
-        seen = _seen_ids(_written(spark, f"{out}/{name}", schema), batch_id, since_us)
-        firsts = firsts.join(seen, "event_id", "left_anti")
+    firsts = firsts.join(_seen_ids(spark, out, batch_id), "event_id", "left_anti")
     tagged = firsts.withColumn("reason", reject_reason()).withColumn("arrival_month", arrival_month("arrived_at"))
     tagged = tagged.persist()
     clean = tagged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "arrival_month")
@@ -93,14 +84,13 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
 
 
 def start_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, *,
-                 max_files_per_trigger: int | None = None,
-                 copy_window: timedelta = timedelta(minutes=15)):
+                 max_files_per_trigger: int | None = None):
     """Start (or resume from ``checkpoint``) the ingestion of every file now
     in ``source``; returns the running query (it stops when caught up)."""
     schema = spark.read.parquet(source).schema
     stream = rating_stream(spark, source, schema, max_files_per_trigger)
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, out, copy_window))
+        stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

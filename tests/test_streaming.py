@@ -89,3 +89,22 @@ def test_one_sided_first_batch_and_future_event(spark, first):
     duck.execute(f"CREATE VIEW user_ratings AS SELECT * FROM read_parquet('{src}/*.parquet')")
     _check(spark, duck, root)
     assert ingest.rejected_events(spark, f"{root}/ingest").count() == (1 if first == "clean" else 2)
+
+
+def test_copies_that_arrive_days_later(spark):
+    """Small files, each with a new event and later copies of the first valid
+    and the first invalid one (all made up for the test)."""
+    at = lambda days: datetime(2024, 1, 20, tzinfo=timezone.utc) + timedelta(days=days)
+    row = lambda e, rating, days: {"event_id": e, "user_id": e, "item_id": 5, "rating": rating, "ts": 1000, "arrived_at": at(days), "source": "web"}
+    src, root = tempfile.mkdtemp(prefix="cinerank-src-"), tempfile.mkdtemp(prefix="cinerank-out-")
+    schema = pq.read_schema(os.path.join(sf_dir("sf0.001"), "user_ratings.parquet"))
+    schema = pa.schema([schema.field(n) for n in ("event_id", "user_id", "item_id", "rating", "ts", "arrived_at", "source")])
+    for i in range(4):
+        rows = [row(1, 4.0, 10 * i), row(2, 9.0, 10 * i), row(10 + i, 3.0, 10 * i)]
+        pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(src, f"part-{i}.parquet"))
+    source = os.path.join(src, "*.parquet")
+    ingest.start_ingest(spark, source, f"{root}/ingest", f"{root}/ingest/_checkpoint", max_files_per_trigger=1).awaitTermination()
+    assert sorted(r.event_id for r in ingest.clean_events(spark, f"{root}/ingest").collect()) == [1, 10, 11, 12, 13]
+    assert [r.event_id for r in ingest.rejected_events(spark, f"{root}/ingest").collect()] == [2]
+    agg.start_aggregate(spark, source, f"{root}/items", agg.ITEMS, max_files_per_trigger=1).awaitTermination()
+    assert [r.n_ratings for r in agg.current(spark, f"{root}/items", agg.ITEMS).collect()] == [5]
