@@ -1,5 +1,6 @@
 """Grouping, passage and line removal, benchmark search: against brute force over all pairs."""
 
+import itertools
 import re
 from collections import Counter, defaultdict
 
@@ -104,6 +105,22 @@ def test_benchmark_passages(spark, docs):
     assert decontamination.remove_contaminated(docs, benchmark).count() == docs.count()
 
 
+def test_altered_and_short_benchmark_items(spark):
+    """Every way to replace a fifth of the words of short items (words made up for the test)."""
+    rows, items = [], []
+    for n, replaced in ((1, 0), (3, 0), (5, 1), (8, 1), (10, 2), (12, 2), (13, 2), (15, 3), (16, 3)):
+        words = [f"w{n}x{i}" for i in range(n)]
+        items.append((n, " " + " ".join(words)))
+        for places in itertools.combinations(range(n), replaced):
+            rows.append((len(rows), n, "before " + " ".join("other" if i in places else w for i, w in enumerate(words)) + " after"))
+        too_many = ["other" if i % 3 == 0 else w for i, w in enumerate(words)]
+        rows.append((len(rows), None, " ".join(too_many)))
+    mine = spark.createDataFrame(rows, "doc_id BIGINT, item BIGINT, text STRING")
+    benchmark = spark.createDataFrame([*items, (99, " ")], "item_id BIGINT, text STRING")
+    got = [(r.doc_id, r.item_id) for r in decontamination.find_passages(mine, benchmark).collect()]
+    assert sorted(got) == [(i, n) for i, n, _ in rows if n]
+
+
 def test_empty_tables(empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
