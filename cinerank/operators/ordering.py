@@ -23,7 +23,7 @@ def _sorted_once(df: DataFrame, order: list[Column]) -> DataFrame:
 
 
 def number_within_groups(df: DataFrame, key: str, order: list[Column], *, pos: str = "pos",
-                         size: str = "group_size") -> DataFrame:
+                         size: str = "group_size", pos_type: str = "int") -> DataFrame:
     """Add ``pos`` (1-based position in ``order`` within ``key``) and ``size``.
 
     ``order`` must be a total order within a key (end it with a unique column),
@@ -38,7 +38,7 @@ def number_within_groups(df: DataFrame, key: str, order: list[Column], *, pos: s
     )
     return (
         rows.join(spans, ["_part", key])
-        .withColumn(pos, (F.col("_idx") + 1 + F.col("_shift")).cast("int"))
+        .withColumn(pos, (F.col("_idx") + 1 + F.col("_shift")).cast(pos_type))
         .drop("_part", "_idx", "_shift")
     )
 

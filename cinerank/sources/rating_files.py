@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.operators.ordering import number_within_groups
+
 # Anchored with \z (absolute end): a bare $ in Java regex also matches before a
 # final line terminator, which would accept a stray carriage return.
 _DIGITS = r"^[0-9]+\z"
@@ -76,16 +78,13 @@ def read_rating_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
     parse them with the fixed four-field rules (no schema inference).
 
     Returns (typed ratings, quarantine) keyed by file name and 1-based line
-    number; line numbers come from each file's line order.
+    number; line numbers come from each file's line order.  A large file is
+    numbered by many tasks.
     """
-    from pyspark.sql import Window
-
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line"),
         F.monotonically_increasing_id().alias("_order"),
     )
-    numbered = lines.withColumn(
-        "line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("_order")).cast("bigint")
-    ).drop("_order")
+    numbered = number_within_groups(lines, "file_name", [F.col("_order")], pos="line_no", pos_type="bigint")
     return ingest_rating_lines(numbered)

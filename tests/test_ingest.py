@@ -86,3 +86,14 @@ def test_ratings_upsert_batches_equal_one_load(spark):
     assert one == split
     upsert.merge_rating_events(spark, root_one, log)
     assert sorted(upsert.current_pairs(spark, root_one).collect()) == one
+
+
+def test_lines_of_a_large_file_are_numbered_by_many_tasks(spark, tmp_path):
+    """Two files of lines made up for the test; no window takes in all lines of a file."""
+    from cinerank.sources.rating_files import read_rating_files
+
+    for name, n in (("a", 3000), ("b", 5)):
+        (tmp_path / name).write_text("".join(f"{i}\t7\t4\t100\n" for i in range(1, n + 1)))
+    good, bad = read_rating_files(spark, str(tmp_path))
+    assert good.where("line_no = user_id").count() == good.count() == 3005 and bad.count() == 0
+    assert "row_number" not in good._jdf.queryExecution().optimizedPlan().toString()
