@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import (
-    decontamination, fingerprints, line_dedup, mixing, near_duplicates, quality, repeated_passages, secrets,
-    token_counts, token_packing,
+    decontamination, fingerprints, licenses, line_dedup, mixing, near_duplicates, quality, repeated_passages, secrets,
+    token_counts, token_packing, whitening,
 )
 from cinerank.session import materialize
 from cinerank.sources.tables import read_table
@@ -95,3 +95,23 @@ def pack_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the lines that nearly repeat an earlier line of the corpus."""
     return line_dedup.find_similar_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the eight strongest components, each with
+    variance 1: a row for each embedding and component.  ``deviation`` is null where
+    64 bits cannot hold it."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(embeddings)
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    rows = materialize(whitening.whiten(embeddings, model), "whitened")
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances])
+    return rows.select("vec_id", F.expr("try_cast(deviation as long)").alias("deviation"), F.posexplode("whitened").alias("_k", "whitened")).select(
+        "vec_id", (F.col("_k") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("_k")].alias("explained"), F.lit(whitening.identity_error(rows, len(model.variances))).alias("identity_error"))
+
+
+def find_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names and notices of licenses in every document."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
