@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.operators.content import ContentIndex, item_vectors
-from cinerank.operators.similarity import VECTOR, dense_long_vectors, score_blocks, top_n_dot
+from cinerank.operators.similarity import block_of, every_block, packed_arrays, score_blocks, top_n_dot
 
 
 def _dense_array(dim: int):
@@ -55,9 +55,9 @@ def approx_similar_items(index: ContentIndex, n: int = 10, *, clusters: int | No
     spark = index.vectors.sparkSession
     if n_items == 0:
         return spark.createDataFrame([], "seed_id BIGINT, rank INT, movie_id BIGINT, score DOUBLE")
+    items = item_vectors(index).where(F.size("idx") > 0)
     if n_items <= exact_limit:
-        long_items = item_vectors(index).join(nonzero.select(F.col("movie_id").alias("id")), "id", "left_semi")
-        top = top_n_dot(long_items, long_items, n, dim=dim, exclude_self=True, positive_only=True)
+        top = top_n_dot(items, items, n, dim=dim, exclude_self=True, positive_only=True)
         return top.select(F.col("qid").alias("seed_id"), "rank", F.col("item_id").alias("movie_id"),
                           F.round("score", 6).alias("score"))
     k = clusters or max(2, int(round(2 * math.sqrt(n_items))))
@@ -66,30 +66,15 @@ def approx_similar_items(index: ContentIndex, n: int = 10, *, clusters: int | No
     feats = vectors.withColumn("features", array_to_vector(_dense_array(dim)))
     model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=kmeans_iterations,
                    featuresCol="features").fit(feats)
-    assigned = model.transform(feats).select("id", "idx", "val", F.col("prediction").cast("long").alias("cluster"))
+    assigned = model.transform(feats).select("id", F.col("prediction").cast("int").alias("ib"))
     # k centroids of dim numbers: a table bounded by the cluster count
-    centroids = dense_long_vectors(spark.createDataFrame(
+    centroids = packed_arrays(spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "id BIGINT, features ARRAY<DOUBLE>"
     ))
-    long_items = item_vectors(index).join(nonzero.select(F.col("movie_id").alias("id")), "id", "left_semi")
-    probe = top_n_dot(long_items, centroids, p, dim=dim).select(
-        F.col("qid").alias("id"), F.col("item_id").alias("cluster"))
-    per_cluster = max(1, math.ceil(n_items * p / k))
-    qb = max(1, math.ceil(per_cluster / query_block))
-    seeds = long_items.select(F.col("id").alias("sid"), F.col("f").alias("sf"), F.col("w").alias("sw"))
-    left = seeds.join(probe, seeds["sid"] == probe["id"]).select(
-        F.pmod(F.xxhash64("sid"), F.lit(qb)).alias("qb"),
-        F.col("cluster").alias("ib"),
-        F.lit(VECTOR).alias("kind"),
-        F.col("sid").alias("id"), F.col("sf").alias("f"), F.col("sw").alias("w"),
-    )
-    clusters_of = assigned.select(F.col("id").alias("cid"), F.col("cluster").alias("ccl"))
-    members = long_items.select(F.col("id").alias("mid"), F.col("f").alias("mf"), F.col("w").alias("mw"))
-    right = members.join(clusters_of, members["mid"] == clusters_of["cid"]).select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(qb - 1).cast("long"))).alias("qb"),
-        F.col("ccl").alias("ib"),
-        F.col("mid").alias("id"), F.col("mf").alias("f"), F.col("mw").alias("w"),
-    )
+    probe = top_n_dot(items, centroids, p, dim=dim).select(F.col("qid").alias("id"), F.col("item_id").cast("int").alias("ib"))
+    qb = max(1, math.ceil(n_items * p / k / query_block))
+    left = items.join(probe, "id").select(block_of("id", qb).alias("qb"), "ib", "id", "idx", "val", F.lit(None).cast("long").alias("banned"))
+    right = items.join(assigned, "id").select(every_block(qb).alias("qb"), "ib", "id", "idx", "val")
     top = score_blocks(left, right, n, dim=dim, groups=qb * k, exclude_self=True, positive_only=True)
     return top.select(
         F.col("qid").alias("seed_id"), "rank", F.col("item_id").alias("movie_id"), F.round("score", 6).alias("score")

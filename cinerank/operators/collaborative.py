@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators.similarity import dense_long_vectors, top_n_dot
+from cinerank.operators.similarity import packed_arrays, top_n_dot
 
 INT_MAX = 2_147_483_647
 INT_MIN = -2_147_483_648
@@ -87,7 +87,7 @@ def predict(model: ALSModel, pairs: DataFrame, cold_start: str = "drop") -> Data
 
 
 def _vectors(model: ALSModel, side: str) -> DataFrame:
-    return dense_long_vectors(factors(model, side))
+    return packed_arrays(factors(model, side))
 
 
 def recommend(model: ALSModel, n: int = 10, *, users: DataFrame | None = None,
@@ -101,7 +101,7 @@ def recommend(model: ALSModel, n: int = 10, *, users: DataFrame | None = None,
     q = factors(model, "user")
     if users is not None:
         q = q.join(users.select(F.col("user_id").cast("bigint").alias("id")).distinct(), "id", "left_semi")
-    q = dense_long_vectors(q)
+    q = packed_arrays(q)
     ex = None
     if exclude is not None:
         ex = exclude.select(F.col("user_id").cast("bigint").alias("qid"),

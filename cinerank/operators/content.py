@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import features as feat
 from cinerank.operators.prepare import LIKE_THRESHOLD
-from cinerank.operators.similarity import long_vectors, top_n_dot
+from cinerank.operators.similarity import packed_vectors, top_n_dot
 from cinerank.session import materialize, path_exists
 
 
@@ -77,8 +77,8 @@ def _dim(index: ContentIndex) -> int:
 
 
 def item_vectors(index: ContentIndex) -> DataFrame:
-    """Scorer rows (id, f, w) of every indexed movie, zero vectors included."""
-    return long_vectors(index.vectors, "movie_id", index.items)
+    """The vector of every indexed movie as one row (id, idx, val), zero vectors included."""
+    return packed_vectors(index.vectors, "movie_id", index.items)
 
 
 def user_profiles(ratings: DataFrame, index: ContentIndex,
@@ -123,14 +123,16 @@ def _ranked(top: DataFrame, index: ContentIndex, id_name: str) -> DataFrame:
     )
 
 
-def similar_items(index: ContentIndex, n: int = 10, seeds: DataFrame | None = None) -> DataFrame:
-    """Top ``n`` other indexed movies per seed by cosine (seed_id, rank,
-    movie_id, title, score rounded to 6 places).  Seeds default to every
-    indexed movie; zero-score movies fill short lists."""
+def similar_items(index: ContentIndex, n: int = 10, seeds: DataFrame | None = None, *,
+                  exclude_self: bool = True) -> DataFrame:
+    """Top ``n`` indexed movies per seed by cosine (seed_id, rank, movie_id,
+    title, score rounded to 6 places).  Seeds default to every indexed movie;
+    zero-score movies fill short lists.  A seed is no answer to itself unless
+    ``exclude_self`` is off."""
     items = item_vectors(index)
-    queries = items if seeds is None else long_vectors(
+    queries = items if seeds is None else packed_vectors(
         index.vectors, "movie_id", seeds.select("movie_id").distinct().join(index.items, "movie_id", "left_semi"))
-    top = top_n_dot(queries, items, n, dim=_dim(index), exclude_self=True)
+    top = top_n_dot(queries, items, n, dim=_dim(index), exclude_self=exclude_self)
     return _ranked(top, index, "seed_id")
 
 
@@ -144,13 +146,15 @@ def similar_to_movie(index: ContentIndex, movie_id: int, n: int = 10) -> DataFra
 
 
 def content_recommend(history: DataFrame, index: ContentIndex, n: int = 10,
-                      threshold: float = LIKE_THRESHOLD) -> DataFrame:
-    """Top ``n`` unseen indexed movies per user by cosine to the user's
-    profile.  ``history`` (user_id, item_id, rating) gives both the likes and
-    the seen set; every movie the user rated is excluded."""
+                      threshold: float = LIKE_THRESHOLD, *, seen: DataFrame | None = None) -> DataFrame:
+    """Top ``n`` unseen indexed movies per user by cosine to the user's profile.
+
+    ``history`` (user_id, item_id, rating) gives the likes and, by default, the seen
+    movies: every movie the user rated is excluded.  ``seen`` (user_id, item_id)
+    excludes these pairs instead; an empty table excludes nothing."""
     users = profile_users(history, index, threshold)
-    profiles = long_vectors(user_profiles(history, index, threshold), "user_id", users)
-    seen = history.select(F.col("user_id").alias("qid"), "item_id").distinct()
+    profiles = packed_vectors(user_profiles(history, index, threshold), "user_id", users)
+    seen = (history if seen is None else seen).select(F.col("user_id").alias("qid"), "item_id").distinct()
     seen = seen.join(users.select(F.col("user_id").alias("qid")), "qid", "left_semi")
     top = top_n_dot(profiles, item_vectors(index), n, dim=_dim(index), exclude=seen)
     return _ranked(top, index, "user_id")

@@ -1,53 +1,94 @@
-"""Exact top-n by dot product between a query table and an item table.
-
-Vectors travel in long form: one row per (id, feature, weight) non-zero,
-which Arrow hands to pandas as plain numeric columns.  Queries are hashed into
-blocks of about ``query_block`` ids and items into blocks of about
-``item_block`` ids; each query block meets each item block in one cogrouped
-task, which scores the block pair at once in NumPy, removes excluded pairs and
-emits only its top ``n`` per query.  A final ranking over at most ``n``
-candidates per item block picks the overall top ``n``.
-
-Memory per task is bounded by the block sizes, never by the catalog or the
-number of users, and no score matrix row is ever written out.  Ranking uses the
-score rounded to 9 places, then the item id, so results are deterministic.
-Every item is scored, so zero-score items fill short lists.
+"""Comparing many vectors with many others, block by block.
+
+A vector is one row: its id, the places of its non-zero entries (``idx``) and their
+values (``val``).  Queries and items are hashed into blocks of bounded size.  Each query
+block meets each item block in one cogrouped task, which scores the whole pair of blocks
+with one matrix product and lets only a few rows per query leave.  Memory depends on the
+block sizes, never on the catalog or the number of users, and no matrix is written out.
+
+Scores are compared after rounding to 9 places, then by item id, so results do not depend
+on the blocks.  Every item takes part, so items with score zero fill short lists.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.session import materialize
 
-# The block scorer is the only code here that runs in Python workers; its
-# functions are shipped by value so workers need no copy of this package.
+# The functions that run in Python workers are shipped by value, so workers need no copy
+# of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_OUT_SCHEMA = "qid BIGINT, item_id BIGINT, score DOUBLE, skey DOUBLE"
+MAX_SCORING_TASKS = 20_000
+
 
-# Row kinds on the query side of a block.
-VECTOR, EXCLUDED = 0, 1
-# Feature value marking an id row (present even when its vector is zero).
-ID_ROW = -1
+def packed_vectors(long_form: DataFrame, key: str, ids: DataFrame | None = None,
+                   feature: str = "feature", weight: str = "weight") -> DataFrame:
+    """(id, idx, val): one row per ``key`` from a row per non-zero entry.
 
-MAX_SCORING_TASKS = 20_000
+    ``ids`` lists the keys to return; those without an entry get a zero vector.
+    """
+    entry = F.struct(F.col(feature).cast("int").alias("f"), F.col(weight).cast("double").alias("w"))
+    entries = long_form.select(F.col(key).cast("long").alias("id"), entry.alias("e"), F.lit(ids is None).alias("known"))
+    if ids is not None:
+        entries = entries.unionByName(
+            ids.select(F.col(key).cast("long").alias("id"), F.lit(True).alias("known")), allowMissingColumns=True)
+    packed = entries.groupBy("id").agg(F.collect_list("e").alias("e"), F.max("known").alias("known"))
+    return packed.where("known").select("id", F.col("e.f").alias("idx"), F.col("e.w").alias("val"))
+
+
+def packed_arrays(vectors: DataFrame, id_col: str = "id", array_col: str = "features") -> DataFrame:
+    """(id, idx, val) from a column of dense vectors."""
+    return vectors.select(F.col(id_col).cast("long").alias("id"), F.sequence(F.lit(0), F.size(array_col) - 1).alias("idx"),
+                          F.col(array_col).cast("array<double>").alias("val"))
+
+
+def lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """(values, length of each list) of a list column; null counts as empty."""
+    length = pc.fill_null(pc.list_value_length(column), 0).to_numpy().astype(np.int64)
+    return pc.list_flatten(column).to_numpy(), length
 
 
-def _matrix(ids: np.ndarray, f: np.ndarray, w: np.ndarray, dim: int):
-    """Sorted unique ids and their dense (ids x dim) matrix from long rows."""
-    uid = np.unique(ids)
-    m = np.zeros((len(uid), dim), dtype=np.float64)
-    keep = f >= 0
-    m[np.searchsorted(uid, ids[keep]), f[keep]] = w[keep]
-    return uid, m
+def dense(table: pa.Table, dim: int, idx: str = "idx", val: str = "val") -> np.ndarray:
+    """The vectors of a table as a matrix of ``dim`` columns."""
+    places, length = lists(table.column(idx))
+    matrix = np.zeros((table.num_rows, dim))
+    matrix[np.repeat(np.arange(table.num_rows), length), places] = lists(table.column(val))[0]
+    return matrix
+
+
+def by_id(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The table in the order of its ids, and those ids."""
+    table = table.sort_by("id")
+    return table, table.column("id").to_numpy()
+
+
+def compare(left: pa.Table, right: pa.Table, dim: int) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(queries, their ids, item ids, scores, rounded scores) of a pair of blocks.
+    Rows of ``left`` with a ``banned`` item set that pair's rounded score to minus infinity."""
+    is_query = pc.is_null(left.column("banned"))
+    queries, qids = by_id(left.filter(is_query))
+    items, iids = by_id(right)
+    scores = dense(queries, dim) @ dense(items, dim).T
+    keys = np.round(scores, 9)
+    banned = left.filter(pc.invert(is_query))
+    if banned.num_rows and len(qids) and len(iids):
+        user, item = banned.column("id").to_numpy(), banned.column("banned").to_numpy()
+        row = np.minimum(np.searchsorted(qids, user), len(qids) - 1)
+        column = np.minimum(np.searchsorted(iids, item), len(iids) - 1)
+        known = (qids[row] == user) & (iids[column] == item)
+        keys[row[known], column[known]] = -np.inf
+    return queries, qids, iids, scores, keys
 
 
 def _top_per_row(key: np.ndarray, k: int):
@@ -70,72 +111,78 @@ def _top_per_row(key: np.ndarray, k: int):
     return r[keep], c[keep]
 
 
-def _block_scorer(dim: int, n: int, exclude_self: bool, positive_only: bool):
-    empty = pd.DataFrame(
-        {"qid": pd.Series(dtype="int64"), "item_id": pd.Series(dtype="int64"),
-         "score": pd.Series(dtype="float64"), "skey": pd.Series(dtype="float64")}
-    )
-
-    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        kind = left["kind"].to_numpy()
-        vec = left[kind == VECTOR]
-        if vec.empty or right.empty:
-            return empty
-        qids, qm = _matrix(vec["id"].to_numpy(np.int64), vec["f"].to_numpy(np.int64),
-                           vec["w"].to_numpy(np.float64), dim)
-        iids, im = _matrix(right["id"].to_numpy(np.int64), right["f"].to_numpy(np.int64),
-                           right["w"].to_numpy(np.float64), dim)
-        # one dense BLAS product per block pair: far faster than any sparse
-        # gather at these block sizes, with memory bounded by the blocks
-        s = qm @ im.T
-        key = np.round(s, 9)
-        excl = left[kind == EXCLUDED]
-        if not excl.empty:
-            rq = np.searchsorted(qids, excl["id"].to_numpy(np.int64))
-            ci = np.searchsorted(iids, excl["f"].to_numpy(np.int64))
-            ok = (rq < len(qids)) & (ci < len(iids))
-            ok[ok] &= (qids[rq[ok]] == excl["id"].to_numpy(np.int64)[ok]) & (
-                iids[ci[ok]] == excl["f"].to_numpy(np.int64)[ok])
-            key[rq[ok], ci[ok]] = -np.inf
-        if exclude_self:
-            ci = np.searchsorted(iids, qids)
-            ok = ci < len(iids)
-            ok[ok] &= iids[ci[ok]] == qids[ok]
-            key[np.nonzero(ok)[0], ci[ok]] = -np.inf
+def _best_of_block(dim: int, n: int, exclude_self: bool, positive_only: bool):
+    def best(left: pa.Table, right: pa.Table) -> pa.Table:
+        _, qids, iids, scores, keys = compare(left, right, dim)
+        if exclude_self and len(iids):
+            column = np.minimum(np.searchsorted(iids, qids), len(iids) - 1)
+            same = iids[column] == qids
+            keys[np.flatnonzero(same), column[same]] = -np.inf
         if positive_only:
-            key[s <= 0] = -np.inf
-        r, c = _top_per_row(key, min(n, len(iids)))
-        return pd.DataFrame({"qid": qids[r], "item_id": iids[c], "score": s[r, c], "skey": key[r, c]})
+            keys[scores <= 0] = -np.inf
+        r, c = _top_per_row(keys, min(n, len(iids))) if scores.size else (np.empty(0, int), np.empty(0, int))
+        return pa.table({"qid": pa.array(qids[r], pa.int64()), "item_id": pa.array(iids[c], pa.int64()),
+                         "score": scores[r, c], "skey": keys[r, c]})
 
-    return score
+    return best
 
 
-def long_vectors(long_form: DataFrame, key: str, ids: DataFrame | None = None,
-                 feature: str = "feature", weight: str = "weight") -> DataFrame:
-    """(id, f, w) rows for the scorer: every non-zero plus one id row per key
-    (so zero vectors take part).  ``ids`` lists every key to include."""
-    nz = long_form.select(
-        F.col(key).cast("long").alias("id"), F.col(feature).cast("long").alias("f"),
-        F.col(weight).cast("double").alias("w"),
-    )
-    base = ids if ids is not None else long_form
-    marks = base.select(F.col(key).cast("long").alias("id")).distinct().select(
-        "id", F.lit(ID_ROW).cast("long").alias("f"), F.lit(0.0).alias("w")
-    )
-    if ids is not None:
-        nz = nz.join(marks.select("id"), "id", "left_semi")
-    return nz.unionByName(marks)
+def block_counts(queries: DataFrame, items: DataFrame, *, query_block: int | None = None, item_block: int | None = None,
+                 cell_budget: int = 16_000_000) -> tuple[int, int]:
+    """(query blocks, item blocks) for two tables of vectors; (0, 0) if one is empty.
 
+    Item blocks hold at most 8,192 ids, query blocks as many as keep one score matrix
+    near ``cell_budget`` numbers, with at least four pairs of blocks per core.  Large
+    query blocks keep the copies of item rows few.
+    """
+    n_q, n_i = queries.count(), items.count()
+    if n_q == 0 or n_i == 0:
+        return 0, 0
+    ib = max(1, math.ceil(n_i / (item_block or 8192)))
+    if query_block:
+        return max(1, math.ceil(n_q / query_block)), ib
+    rows = min(8192, max(256, cell_budget // math.ceil(n_i / ib)))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(n_q / rows), min(math.ceil(4 * cores / ib), math.ceil(n_q / 256))), ib
 
-def dense_long_vectors(vectors: DataFrame, id_col: str = "id", array_col: str = "features") -> DataFrame:
-    """(id, f, w) rows from an array column of dense vectors, plus id rows."""
-    nz = vectors.select(
-        F.col(id_col).cast("long").alias("id"), F.posexplode(array_col).alias("f", "w")
-    ).select("id", F.col("f").cast("long"), F.col("w").cast("double"))
-    marks = vectors.select(
-        F.col(id_col).cast("long").alias("id"), F.lit(ID_ROW).cast("long").alias("f"), F.lit(0.0).alias("w")
-    )
-    return nz.unionByName(marks)
+
+def block_of(column: str, blocks: int):
+    """The block of an id."""
+    return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(blocks)).cast("int")
+
+
+def every_block(blocks: int):
+    """One copy of a row for each block."""
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
+def meet(left: DataFrame, right: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str, groups: int) -> DataFrame:
+    """Run ``kernel`` on the rows of both sides that share a pair of blocks (qb, ib).
+
+    Scoring takes long for its few bytes, so there is a task for each pair of blocks: an
+    explicit number of partitions is kept by adaptive execution, which would otherwise merge
+    them into a few tasks.
+    """
+    tasks = max(1, min(groups, MAX_SCORING_TASKS))
+    left = left.select(*[F.col(c).alias(c) for c in left.columns])  # both sides may come from one table
+    left, right = left.repartition(tasks, "qb", "ib"), right.repartition(tasks, "qb", "ib")
+    return left.groupBy("qb", "ib").cogroup(right.groupBy("qb", "ib")).applyInArrow(kernel, schema)
+
+
+def query_side(queries: DataFrame, exclude: DataFrame | None, qb: int, ib: int) -> DataFrame:
+    """The rows of ``queries`` for every item block, and those of ``exclude`` (qid,
+    item_id) for the block of their item."""
+    left = queries.select(block_of("id", qb).alias("qb"), every_block(ib).alias("ib"), "*")
+    if exclude is None:
+        return left.withColumn("banned", F.lit(None).cast("long"))
+    banned = exclude.select(block_of("qid", qb).alias("qb"), block_of("item_id", ib).alias("ib"),
+                            F.col("qid").cast("long").alias("id"), F.col("item_id").cast("long").alias("banned"))
+    return left.unionByName(banned, allowMissingColumns=True)
+
+
+def item_side(items: DataFrame, qb: int, ib: int) -> DataFrame:
+    """The rows of ``items`` in their block, for every query block."""
+    return items.select(every_block(qb).alias("qb"), block_of("id", ib).alias("ib"), "*")
 
 
 def top_n_dot(
@@ -149,74 +196,30 @@ def top_n_dot(
     positive_only: bool = False,
     query_block: int | None = None,
     item_block: int | None = None,
-    cell_budget: int = 16_000_000,
     checkpoint: bool = True,
 ) -> DataFrame:
-    """Top ``n`` items per query by dot product.
-
-    ``queries`` and ``items``: (id, f, w) rows as made by :func:`long_vectors`.
-    ``exclude``: (qid, item_id) pairs that may not be returned.  Returns qid,
-    rank, item_id, score (raw double) ranked by score rounded to 9 places
-    descending, then item id.  The id counts size the blocks; with
-    ``checkpoint`` both inputs are written once first, so counting and
-    scoring do not run their upstream plans twice.
-
-    Block sizes: item blocks of at most 8,192 ids, query blocks sized so one
-    score matrix holds about ``cell_budget`` doubles, and at least four block
-    pairs per core.  Large query blocks keep the replication of item rows (one
-    copy per query block) low; ``query_block``/``item_block`` override.
+    """Top ``n`` items per query by dot product (qid, rank, item_id, score).
+
+    ``queries`` and ``items``: (id, idx, val) rows.  ``exclude``: (qid, item_id) pairs
+    that may not be returned.  The numbers of ids size the blocks; with ``checkpoint``
+    both inputs are written first, so counting and scoring do not run their plans twice.
     """
     if checkpoint:
         queries, items = materialize(queries, "queries"), materialize(items, "items")
-    n_q = queries.where(F.col("f") == ID_ROW).count()
-    n_i = items.where(F.col("f") == ID_ROW).count()
-    if n_q == 0 or n_i == 0 or n <= 0:
-        spark = queries.sparkSession
-        return spark.createDataFrame([], "qid BIGINT, rank INT, item_id BIGINT, score DOUBLE")
-    ib = max(1, math.ceil(n_i / (item_block or 8192)))
-    per_item_block = math.ceil(n_i / ib)
-    if query_block:
-        qb = max(1, math.ceil(n_q / query_block))
-    else:
-        rows = min(8192, max(256, cell_budget // per_item_block))
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        qb = max(math.ceil(n_q / rows), min(math.ceil(4 * cores / ib), math.ceil(n_q / 256)))
-    q_block = F.pmod(F.xxhash64("id"), F.lit(qb))
-    all_ib = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ib - 1).cast("long")))
-    left = queries.select(q_block.alias("qb"), all_ib.alias("ib"), F.lit(VECTOR).alias("kind"), "id", "f", "w")
-    if exclude is not None:
-        ex = exclude.select(F.col("qid").cast("long").alias("id"), F.col("item_id").cast("long").alias("f"))
-        left = left.unionByName(ex.select(
-            q_block.alias("qb"), F.pmod(F.xxhash64("f"), F.lit(ib)).alias("ib"),
-            F.lit(EXCLUDED).alias("kind"), "id", "f", F.lit(None).cast("double").alias("w"),
-        ))
-    all_qb = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(qb - 1).cast("long")))
-    right = items.select(all_qb.alias("qb"), F.pmod(F.xxhash64("id"), F.lit(ib)).alias("ib"), "id", "f", "w")
-    return score_blocks(left, right, n, dim=dim, groups=qb * ib,
+    qb, ib = block_counts(queries, items, query_block=query_block, item_block=item_block) if n > 0 else (0, 0)
+    if not qb:
+        return queries.sparkSession.createDataFrame([], "qid BIGINT, rank INT, item_id BIGINT, score DOUBLE")
+    return score_blocks(query_side(queries, exclude, qb, ib), item_side(items, qb, ib), n, dim=dim, groups=qb * ib,
                         exclude_self=exclude_self, positive_only=positive_only)
 
 
 def score_blocks(left: DataFrame, right: DataFrame, n: int, *, dim: int, groups: int,
                  exclude_self: bool = False, positive_only: bool = False) -> DataFrame:
-    """Cogroup query rows ``left`` (qb, ib, kind, id, f, w) with item rows
-    ``right`` (qb, ib, id, f, w) on (qb, ib), keep the top ``n`` per query in
-    each group and merge them into the overall top ``n``.  A query may meet
-    an item in at most one group.
-
-    Scoring is CPU-bound while its input is small in bytes, so both sides are
-    hash-partitioned on the block key into about one partition per group,
-    capped at four tasks per core: an explicit partition count is kept by
-    adaptive execution, which would otherwise merge the groups into a few tasks.
-    """
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(groups, 4 * cores, MAX_SCORING_TASKS))
-    left = left.repartition(parts, "qb", "ib")
-    right = right.repartition(parts, "qb", "ib")
-    scored = (
-        left.groupBy("qb", "ib")
-        .cogroup(right.groupBy("qb", "ib"))
-        .applyInPandas(_block_scorer(dim, n, exclude_self, positive_only), _OUT_SCHEMA)
-    )
+    """The top ``n`` of each query over all pairs of blocks.  ``left`` (qb, ib, id, idx, val,
+    banned) and ``right`` (qb, ib, id, idx, val) may meet in at most one pair of blocks for
+    a query and an item."""
+    scored = meet(left, right, _best_of_block(dim, n, exclude_self, positive_only),
+                  "qid BIGINT, item_id BIGINT, score DOUBLE, skey DOUBLE", groups)
     w = Window.partitionBy("qid").orderBy(F.col("skey").desc(), F.col("item_id").asc())
     return (
         scored.withColumn("rank", F.row_number().over(w))

@@ -6,7 +6,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import collaborative, evaluation, prepare
+from cinerank.operators import backtest, collaborative, evaluation, prepare
 from cinerank.operators.quality import MAX_N, request_parameters
 from cinerank.session import materialize, new_path
 from cinerank.sources.tables import read_table, valid_ratings
@@ -116,3 +116,9 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.crossJoin(err.select("rmse")).select(
         F.lit("als").alias("model"), "n_users", "rmse", "precision", "recall", "f1"
     )
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factor model against the bias baseline year by year, each learnt from all
+    ratings before the year."""
+    return backtest.rolling_backtest(valid_ratings(read_table(spark, data_dir, "user_ratings")))

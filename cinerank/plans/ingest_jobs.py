@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import upsert
-from cinerank.session import new_path
+from cinerank.operators.backfill import merge_histories
+from cinerank.plans.sql_common import VALID_RATINGS_CTE
+from cinerank.session import materialize, new_path
 from cinerank.sources.catalog_files import ingest_catalog_lines, parse_catalog_lines
 from cinerank.sources.rating_files import ingest_rating_lines
-from cinerank.sources.tables import read_table
+from cinerank.sources.tables import read_table, valid_ratings
 
 
 def load_rating_files(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
@@ -59,7 +61,7 @@ def ingest_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_catalog(spark: SparkSession, movies: DataFrame, lines: DataFrame, out: str) -> DataFrame:
     """Upsert the newest good drop line per id into the catalog, write the
     refreshed catalog and the quarantined lines under ``out``."""
-    parsed = parse_catalog_lines(lines)
+    parsed = materialize(parse_catalog_lines(lines), "parsed-lines")
     parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
         "overwrite").parquet(f"{out}/quarantine")
     upsert.upsert_catalog(movies, parsed).write.mode("overwrite").parquet(f"{out}/catalog")
@@ -105,3 +107,22 @@ RATINGS_UPSERT_SQL = """WITH V AS (
 W AS (SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, event_id DESC) AS r,
              count(*) OVER (PARTITION BY user_id, item_id) AS n FROM V)
 SELECT user_id, item_id, rating, ts, event_id, n AS n_events FROM W WHERE r = 1"""
+
+
+def ratings_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rating per user and movie from the event log and the legacy export
+    files together.  Bad export lines are quarantined, and the merged table is written."""
+    out = new_path(spark, "ratings-backfill")
+    exports = load_rating_files(spark, read_table(spark, data_dir, "rating_lines"), out)
+    log = valid_ratings(read_table(spark, data_dir, "user_ratings"))
+    merge_histories(log, exports).write.mode("overwrite").parquet(f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged")
+
+
+RATINGS_BACKFILL_SQL = f"""WITH {VALID_RATINGS_CTE},
+X AS (SELECT DISTINCT user_id, item_id, rating, ts FROM ({INGEST_RATING_FILES_SQL})),
+A AS (SELECT user_id, item_id, rating, ts, event_id, 'log' AS origin FROM R
+      UNION ALL SELECT X.*, NULL, 'export' FROM X ANTI JOIN R USING (user_id, item_id, rating, ts)),
+K AS (SELECT *, count(*) OVER (PARTITION BY user_id, item_id) AS n_ratings,
+        row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC, origin DESC, event_id DESC, rating DESC) AS k FROM A)
+SELECT user_id, item_id, rating, ts, origin, n_ratings FROM K WHERE k = 1"""

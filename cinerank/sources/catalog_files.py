@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.genres import GENRES, genre_list, genre_string
+from cinerank.operators.ordering import number_within_groups
+from cinerank.session import materialize
 
 N_FIELDS = 24
 FLAG_FIELDS = range(5, 24)
@@ -50,8 +52,9 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_catalog_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split drop lines into (parsed catalog rows, quarantine)."""
-    parsed = parse_catalog_lines(lines)
+    """Split drop lines into (parsed catalog rows, quarantine).  Parsed lines are
+    written once, and both outputs read them."""
+    parsed = materialize(parse_catalog_lines(lines), "parsed-lines")
     genres = genre_list("genre_flags", GENRES)
     good = parsed.where(F.col("reason").isNull()).select(
         "file_name",
@@ -70,9 +73,8 @@ def ingest_catalog_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def read_catalog_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
     """Read ISO-8859-1 catalog drop files from ``path`` as raw bytes per line
-    and parse them like :func:`ingest_catalog_lines`; returns (rows, quarantine)."""
-    from pyspark.sql import Window
-
+    and parse them like :func:`ingest_catalog_lines`; returns (rows, quarantine).
+    A large file is numbered by many tasks."""
     # the text source keeps each line's bytes unchanged; casting to binary
     # recovers them for the ISO-8859-1 decoder
     lines = spark.read.option("lineSep", "\n").text(path).select(
@@ -80,7 +82,5 @@ def read_catalog_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
         F.col("value").cast("binary").alias("raw"),
         F.monotonically_increasing_id().alias("_order"),
     )
-    numbered = lines.withColumn(
-        "line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("_order")).cast("bigint")
-    ).drop("_order")
+    numbered = number_within_groups(lines, "file_name", [F.col("_order")], pos="line_no", pos_type="bigint")
     return ingest_catalog_lines(numbered)

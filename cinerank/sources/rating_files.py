@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.operators.ordering import number_within_groups
+from cinerank.session import materialize
 
 # Anchored with \z (absolute end): a bare $ in Java regex also matches before a
 # final line terminator, which would accept a stray carriage return.
@@ -60,10 +61,9 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 def ingest_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into (typed ratings, quarantine).
 
-    Both outputs come from one parsed projection; callers that write both should
-    persist or write the parsed frame once to avoid parsing twice.
+    Parsed lines are written once, and both outputs read them.
     """
-    parsed = parse_rating_lines(lines)
+    parsed = materialize(parse_rating_lines(lines), "parsed-lines")
     good = parsed.where(F.col("reason").isNull()).select(
         "file_name", "line_no", "user_id", "item_id", "rating", "ts"
     )

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinerank.operators import content, features
-from cinerank.operators.similarity import long_vectors, top_n_dot
+from cinerank.operators.similarity import packed_vectors, top_n_dot
 from cinerank.sources.tables import catalog, read_table, valid_ratings
 from tests.conftest import sf_dir
 
@@ -125,9 +125,9 @@ def test_blocked_scorer_independent_of_block_sizes(spark):
         for f in sorted(rng.choice(16, 3, replace=False)):
             items.append((100 + j, int(f), float(rng.random())))
     schema = "id BIGINT, feature INT, weight DOUBLE"
-    qdf = long_vectors(spark.createDataFrame(rows, schema), "id")
+    qdf = packed_vectors(spark.createDataFrame(rows, schema), "id")
     ids = spark.createDataFrame([(100 + j,) for j in range(30)] + [(999,)], "id BIGINT")
-    idf = long_vectors(spark.createDataFrame(items, schema), "id", ids)
+    idf = packed_vectors(spark.createDataFrame(items, schema), "id", ids)
     ex = spark.createDataFrame([(0, 100), (0, 101), (5, 999)], "qid BIGINT, item_id BIGINT")
     one = top_n_dot(qdf, idf, 7, dim=16, exclude=ex).toPandas().sort_values(["qid", "rank"])
     many = top_n_dot(qdf, idf, 7, dim=16, exclude=ex, query_block=3, item_block=4).toPandas().sort_values(["qid", "rank"])
