@@ -51,10 +51,10 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         reason.alias("reason"),
-        user.cast("int").alias("user_id"),
-        item.cast("int").alias("item_id"),
+        user.try_cast("int").alias("user_id"),
+        item.try_cast("int").alias("item_id"),
         rating.cast("float").alias("rating"),
-        ts.cast("bigint").alias("ts"),
+        ts.try_cast("bigint").alias("ts"),
     )
 
 
