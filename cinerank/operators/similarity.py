@@ -164,7 +164,10 @@ def meet(left: DataFrame, right: DataFrame, kernel: Callable[[pa.Table, pa.Table
     them into a few tasks.
     """
     tasks = max(1, min(groups, MAX_SCORING_TASKS))
-    left = left.select(*[F.col(c).alias(c) for c in left.columns])  # both sides may come from one table
+    # Rows without a vector get an empty one: long runs of null arrays are slow to send to Python.
+    # New column names for one side, because both may come from one table.
+    filled = lambda c, kind: F.coalesce(c, F.array().cast(kind)) if kind.startswith("array") else F.col(c)
+    left = left.select(*[filled(c, kind).alias(c) for c, kind in left.dtypes])
     left, right = left.repartition(tasks, "qb", "ib"), right.repartition(tasks, "qb", "ib")
     return left.groupBy("qb", "ib").cogroup(right.groupBy("qb", "ib")).applyInArrow(kernel, schema)
 
