@@ -76,6 +76,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, similarity: float =
                   doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text") -> DataFrame:
     """(doc_id, item_id, first_word, n_words, n_equal) of every passage, with
     ``first_word`` counted from 0 in the document."""
+    blanks = F.lit(" \t\n\x0B\f\r")
     trimmed = F.regexp_replace(text, r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z", "")
     items = materialize(benchmark.where(trimmed != "").select(F.col(item_id).alias("_item"), _words(trimmed).alias("words"))
                         .distinct(), "items")
@@ -87,11 +88,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, similarity: float =
     wanted = materialize(wanted.distinct(), "seeds")
     if wanted.count() <= BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
-    worded = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("_doc"), _words(F.col(text)).alias("words"))
+    worded = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("_doc"), _words(F.btrim(F.col(text), blanks)).alias("words"))
     hits = (_seeds(worded, "_doc", "_i", [*MASKS, *sorted(set(short.values()))]).join(wanted, "seed")
             .select("_doc", "_item", (F.col("_i") - F.col("_at")).alias("_shift")).distinct())
+    # Written first: few documents are hit, so Spark can find their texts without moving the others.
+    hits = materialize(hits, "hits")
     both = (docs.select(F.col(doc_id).alias("_doc"), text).join(hits, "_doc")
-            .withColumn("words", _words(F.col(text))).drop(text)
+            .withColumn("words", _words(F.btrim(F.col(text), blanks))).drop(text)
             .join(items.select("_item", F.col("words").alias("_of_item")), "_item"))
     start = F.greatest(F.col("_shift"), F.lit(0))
     end = F.least(F.col("_shift") + F.size("_of_item"), F.size("words"))

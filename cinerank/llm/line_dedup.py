@@ -6,7 +6,7 @@ by document id and then line number, has a set with a Jaccard similarity of at
 least ``percent`` / 100.  Lines are judged on the input, not on what is left.
 
 Elements are ordered by rarity: their counts over the whole corpus, added up in
-4,096 counters, give each element a rank.  Two similar sets must then share one
+32,768 counters, give each element a rank.  Two similar sets must then share one
 of their first, rarest elements (prefix filter), with enough elements after it
 (positional filter) and sizes near each other (length filter).  What passes is
 verified on the full sets.  Equal sets are one from the start.  Since one earlier
@@ -38,8 +38,8 @@ from cinerank.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-COUNTERS = 4096
-_HASH_BITS = 51
+COUNTERS = 1 << 15
+_HASH_BITS = 48
 
 
 def _elements(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,7 +177,8 @@ def find_similar_lines(docs: DataFrame, *, shingle: int = 5, percent: int = 80,
 
 
 def remove_similar_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
-    """``docs`` without the lines that ``find_similar_lines`` names."""
+    """``docs`` without the lines that ``find_similar_lines`` names.  Other columns stay, whatever their names."""
     found = find_similar_lines(docs, doc_id=doc_id, text=text, **settings).select(F.col(doc_id).alias("_doc"), "removed_lines")
-    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("removed_lines", i))
-    return docs.join(found, F.col(doc_id).eqNullSafe(F.col("_doc")), "left").withColumn(text, F.array_join(kept, "\n")).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row")).join(found, F.col(f"row.{doc_id}").eqNullSafe(F.col("_doc")), "left")
+    kept = F.filter(F.split(F.col(f"row.{text}"), "\n"), lambda line, i: ~F.array_contains("removed_lines", i))
+    return rows.select(*[F.array_join(kept, "\n").alias(c) if c == text else F.col(f"row.{c}") for c in docs.columns])

@@ -68,14 +68,17 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, source:
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, *, seed: int = 42, doc_id: str = "doc_id",
                 source: str = "source", size: float | None = None) -> DataFrame:
-    """``docs`` with each row repeated by its number of copies, in random order."""
+    """``docs`` with each row repeated by its number of copies, in random order.
+
+    Rows keep all of their columns unchanged, whatever their names."""
     # Written first, so its size is known and Spark broadcasts it only when it is small.
     rates = materialize(repetition_rates(docs, weights, source, size), "rates").select("_source", "chances")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11) / F.lit(2.0**53)
     copies = F.size(F.filter("chances", lambda c: c <= F.col("_draw")))
-    return (docs.withColumn("_draw", draw)
-            .join(rates, F.col(source).eqNullSafe(F.col("_source")))
-            .withColumn("_copies", copies).where("_copies > 0").drop("chances", "_draw", "_source")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .withColumn("_place", F.xxhash64(F.lit(seed + 1), F.col(doc_id), F.col("_copy")))
-            .repartition("_place").sortWithinPartitions("_place").select(*docs.columns))
+    # A row's own columns travel in one, so their names cannot clash with those used here.
+    return (docs.select(F.struct(*docs.columns).alias("row"), draw.alias("_draw"))
+            .join(rates, F.col(f"row.{source}").eqNullSafe(F.col("_source")))
+            .withColumn("_copies", copies).where("_copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+            .select("row", F.xxhash64(F.lit(seed + 1), F.col(f"row.{doc_id}"), F.col("_copy")).alias("_place"))
+            .repartition("_place").sortWithinPartitions("_place").select("row.*"))

@@ -155,15 +155,17 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS, *, doc_id: str =
 def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, *, doc_id: str = "doc_id", text: str = "text",
                              counters: int | None = None) -> DataFrame:
     """``docs`` with ``text`` set to its kept words, joined by single spaces,
-    plus ``n_words`` and ``n_removed``."""
-    kept = [c for c in docs.columns if c not in (text, "n_words", "n_removed")]
-    schema = T.StructType([docs.schema[c] for c in kept] + [
-        T.StructField(text, T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+    plus ``n_words`` and ``n_removed``.  Other columns stay, whatever their names; columns
+    called like these two are replaced."""
+    # A row's own columns travel in one, so their names cannot clash with those used here.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c not in (text, "n_words", "n_removed")]).alias("row"), F.col(text).alias("text"))
+    schema = T.StructType([rows.schema["row"],
+        T.StructField("text", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
     def run(batches):
         for batch in batches:
-            for part in packed_text.bounded_slices(batch, text):
-                data, offsets = packed_text.utf8(part.column(text))
+            for part in packed_text.bounded_slices(batch, "text"):
+                data, offsets = packed_text.utf8(part.column("text"))
                 begins, ends, first = packed_text.word_bounds(data, offsets)
                 hashes = packed_text.word_hashes(data, begins, ends)
                 hit = part.column("_windows")
@@ -191,10 +193,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, *, doc_i
                 texts = [raw[a : max(a, b - 1)] for a, b in zip(bounds[:-1], bounds[1:])]
                 removed = np.add.reduceat(np.append(gone, False), first[:-1]) * (np.diff(first) > 0) if len(first) > 1 else []
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(c) for c in kept]
+                    [part.column("row")]
                     + [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(np.diff(first), pa.int64()), pa.array(removed, pa.int64())],
-                    names=[*kept, text, "n_words", "n_removed"])
+                    names=["row", "text", "n_words", "n_removed"])
 
     repeats = repeated_windows(docs, size, doc_id=doc_id, text=text, counters=counters)
     repeats = repeats.select(F.col(doc_id).alias("_doc"), F.col("windows").alias("_windows"))
-    return docs.select(*kept, text).join(repeats, F.col(doc_id) == F.col("_doc"), "left").drop("_doc").mapInArrow(run, schema)
+    done = rows.join(repeats, F.col(f"row.{doc_id}") == F.col("_doc"), "left").drop("_doc").mapInArrow(run, schema)
+    return done.select("row.*", F.col("text").alias(text), "n_words", "n_removed")

@@ -4,7 +4,8 @@ Patterns catch assignments (``password: ...``), cloud access keys and long hex
 strings.  What has no tell-tale shape is found by how badly a byte-pair
 vocabulary compresses it: words and names take several characters per token,
 random strings hardly more than one.  A long run of key characters is reported
-as ``random`` when it stays below ``max_chars_per_token``, unless it is a known
+as ``random`` when it, or else a part of it between ``/ _ = -``, stays below
+``max_chars_per_token``, unless it is a known
 digest (hex of a usual digest length), an identifier (UUID, number, date,
 version) or already inside a pattern's match.
 
@@ -37,6 +38,8 @@ KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 #: Long runs of key characters: the token-efficiency test looks at those with both letters and digits.
 RUN = r"[A-Za-z0-9+/_=-]{20,}"
+#: What stands between the separators of a run.
+PART = r"[A-Za-z0-9+]{20,}"
 MAX_CHARS_PER_TOKEN = 2.0
 #: Hex digests (MD5, SHA-1, SHA-224, SHA-256, SHA-384, SHA-512), UUIDs, and numbers with separators.
 KNOWN = (r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
@@ -61,8 +64,8 @@ class SecretFinder:
     def __init__(self, ranks: bytes, max_chars_per_token: float = MAX_CHARS_PER_TOKEN):
         self.encode = load_encoding(ranks).encode_ordinary
         self.limit = max_chars_per_token
-        self.assign, self.access, self.hex, self.run, self.known = map(
-            re.compile, (ASSIGN, ACCESS, HEX, RUN, KNOWN))
+        self.assign, self.access, self.hex, self.run, self.part, self.known = map(
+            re.compile, (ASSIGN, ACCESS, HEX, RUN, PART, KNOWN))
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
         """(start, kind number, end), sorted."""
@@ -77,13 +80,20 @@ class SecretFinder:
             found += [(m.start(), 2, m.end()) for m in self.hex.finditer(text, *run.span()) if m.end() - m.start() >= 32]
         matched = list(found)
         for run in runs:
-            start, end = run.span()
-            if (re.search("[0-9]", run[0]) and re.search("[A-Za-z]", run[0]) and not self.known.fullmatch(run[0])
-                    and not any(s < end and start < e for s, _, e in matched)
-                    and end - start < self.limit * len(self.encode(run[0]))):
-                found.append((start, 3, end))
+            # Names or a path before a random string hide it, so the parts of a run are rated as well.
+            for spans in ([run.span()], [m.span() for m in self.part.finditer(text, *run.span())]):
+                random = [(start, 3, end) for start, end in spans if self.is_random(text[start:end])
+                          and not any(s < end and start < e for s, _, e in matched)]
+                if random:
+                    found += random
+                    break
         return sorted(found)
 
+    def is_random(self, run: str) -> bool:
+        """True for a run of letters and digits that takes many tokens for its length and is no known identifier."""
+        return bool(re.search("[0-9]", run) and re.search("[A-Za-z]", run) and not self.known.fullmatch(run)
+                    and len(run) < self.limit * len(self.encode(run)))
+
 
 def find_secrets(docs: DataFrame, ranks_path: str, *, text: str = "text", output: str = "secrets",
                  max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> DataFrame:
