@@ -3,7 +3,12 @@
 Each stage takes (spark, docs, data_dir) and works on all documents that the one
 before it kept.  Between stages the documents are written as Parquet, so a lost
 executor or a restart repeats one stage at most.  All but the last return the
-columns of ``documents``.
+columns of ``documents``, and further columns stay unchanged, whatever their names.
+
+A null text is an empty one, which the quality stage judges like any other.  Rows
+that repeat an id are one document to the stages that compare documents: they stay
+or go together.  Rows without an id are never compared and stay there.  An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,8 +28,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     featured = materialize(quality.add_features(docs.select("doc_id", "text")), "features")
     model = jobs.fit_quality(featured, spark, data_dir)
     # Scored again where the text is, so no document moves between tasks.
-    scored = quality.score(quality.add_features(docs.withColumn("_text", F.col("text")), "_text"), model)
-    return scored.where(F.col("score") >= KEEP_FROM).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return quality.score(quality.add_features(rows), model).where(F.col("score") >= KEEP_FROM).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
