@@ -6,7 +6,7 @@ by document id and then line number, has a set with a Jaccard similarity of at
 least ``percent`` / 100.  Lines are judged on the input, not on what is left.
 
 Elements are ordered by rarity: their counts over the whole corpus, added up in
-32,768 counters, give each element a rank.  Two similar sets must then share one
+4,096 counters, give each element a rank.  Two similar sets must then share one
 of their first, rarest elements (prefix filter), with enough elements after it
 (positional filter) and sizes near each other (length filter).  What passes is
 verified on the full sets.  Equal sets are one from the start.  Since one earlier
@@ -38,8 +38,8 @@ from cinerank.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-COUNTERS = 1 << 15
-_HASH_BITS = 48
+COUNTERS = 4096
+_HASH_BITS = 51
 
 
 def _elements(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
