@@ -51,6 +51,8 @@ def reject_reason():
 
 
 DAY_US = 86_400_000_000
+# Tasks that write one month of a batch at most; small batches are merged into fewer.
+WRITERS = 256
 
 
 def arrival_month(ts):
@@ -78,7 +80,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str)
     clean = tagged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "arrival_month")
     rejects = tagged.where(F.col("reason").isNotNull()).select("event_id", "reason", "arrived_at", "arrival_month")
     for name, rows in (("clean", clean), ("rejects", rejects)):
-        rows.repartition("arrival_month").write.mode("overwrite").partitionBy("arrival_month").parquet(
+        # A live batch lies in one month; the hash spreads a large one over many tasks.
+        rows.repartition("arrival_month", F.pmod(F.xxhash64("event_id"), F.lit(WRITERS))).write.mode("overwrite").partitionBy("arrival_month").parquet(
             f"{out}/{name}/batch_id={batch_id}")
     tagged.unpersist()
 
