@@ -25,7 +25,7 @@ def test_similar_requests_match_similar_items(spark, d):
         got = answers[answers.request_id == r.request_id].sort_values("rank")
         want = lists[lists.seed_id == r.movie_id].sort_values("rank")
         n = 10 if pd.isna(r.n) else int(r.n)
-        assert list(got.movie_id) == list(want.movie_id)[:n] or n > 10
+        assert list(got.movie_id)[:10] == list(want.movie_id)[:n] and len(got) >= min(n, len(want))
 
 
 def test_recommend_requests_match_hybrid_lists(spark, d):
