@@ -4,11 +4,14 @@ Texts up to ``chunk_chars`` are encoded as they are.  A longer text is encoded
 in overlapping chunks, so memory follows the chunk and not the text.  Two
 neighbouring chunks are spliced at a border that
 
-* is a token border in both encodings, and
 * is stable: its two characters are adjacent in no piece of the vocabulary, so
-  no merge can ever cross it and the text on either side cannot matter.
+  no merge can ever cross it and the text on either side cannot matter, and
+* is a token border in both encodings, which is checked.
 
-When an overlap holds no such border, it is widened, up to the rest of the text.
+Stable borders are found by looking at neighbouring characters alone, before
+anything is encoded.  Where the usual overlap holds none, it is widened back to the
+last one, or the chunk is taken longer up to the next, so every character is
+encoded a few times at most, whatever the text.
 
 Null and empty texts have 0 tokens.  Rows that repeat an id are counted one by
 one; other columns are passed on as they are.
@@ -32,6 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 500
+#: Characters looked at together in the search for stable borders.
+SCAN_CHARS = 1_000_000
 
 
 class ChunkedCounter:
@@ -43,7 +48,7 @@ class ChunkedCounter:
         self.sp = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.chunk, self.overlap = chunk_chars, overlap_chars
         self.width = np.ones(len(sp), np.int64)  # characters that a token covers
-        self.joined: set[str] = set()  # neighbours inside any piece
+        joined: set[str] = set()  # neighbours inside any piece
         byte = 0
         for i in range(len(sp)):
             if sp.is_byte(i):
@@ -52,7 +57,8 @@ class ChunkedCounter:
             elif not (sp.is_control(i) or sp.is_unknown(i)):
                 piece = sp.id_to_piece(i)
                 self.width[i] = len(piece)
-                self.joined.update(a + b for a, b in zip(piece, piece[1:]))
+                joined.update(a + b for a, b in zip(piece, piece[1:]))
+        self.joined = np.unique(self.pairs("".join(joined))[::2])
 
     def borders(self, text: str) -> np.ndarray | None:
         """Character offset at which each token of ``text`` starts, or None
@@ -65,38 +71,48 @@ class ChunkedCounter:
         starts[width == 0] = -1  # inside a character
         return starts
 
-    def stable(self, text: str, at: int) -> bool:
-        return text[at - 1 : at + 1].replace(" ", "▁") not in self.joined
+    @staticmethod
+    def pairs(text: str) -> np.ndarray:
+        """Each two neighbouring characters as one number."""
+        code = np.frombuffer(text.replace(" ", "▁").encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        return code[:-1] << 32 | code[1:]
+
+    def stable_borders(self, text: str) -> np.ndarray:
+        """The sorted positions in ``text`` that no merge can cross."""
+        found = [np.empty(0, np.int64)]
+        for at in range(0, len(text), SCAN_CHARS):
+            pairs = self.pairs(text[at : at + SCAN_CHARS + 1])
+            place = np.minimum(np.searchsorted(self.joined, pairs), len(self.joined) - 1)
+            found.append(np.flatnonzero(self.joined[place] != pairs) + at + 1)
+        return np.concatenate(found)
 
     def count(self, text: str) -> int:
         if len(text) <= self.chunk:
             return len(self.sp.encode(text))
+        stable = self.stable_borders(text)
         begin, cut, total = 0, 0, 0  # the chunk's start, and where its tokens begin to count
-        here = self.borders(text[: self.chunk])
-        end = self.chunk
-        while end < len(text):
-            overlap, splice = self.overlap, None
-            while splice is None:
-                back = max(cut + 1, end - overlap)
-                stop = min(len(text), back + overlap + self.chunk)
-                after = self.borders(text[back:stop])
-                if here is None or after is None:
-                    return len(self.sp.encode(text))
-                common = np.intersect1d(here + begin, after[after > 0] + back)
-                splice = next((int(x) for x in common if x > back and self.stable(text, int(x))), None)
-                if splice is None:
-                    if back == cut + 1:  # nothing to splice at in the whole chunk: take it longer
-                        end = min(len(text), end + self.chunk)
-                        here = self.borders(text[begin:end])
-                        if end == len(text):
-                            break
-                    overlap *= 2
-            if splice is None:
-                break
-            own = self._owner(here) + begin
+        while cut < len(text):
+            end = cut + self.chunk
+            last = int(np.searchsorted(stable, end)) - 1
+            if end >= len(text):
+                splice = end = len(text)
+            elif last >= 0 and stable[last] > cut:
+                splice = int(stable[last])
+            elif last + 1 < len(stable):  # nothing to splice at in the whole chunk: take it longer
+                splice = int(stable[last + 1])
+                end = min(len(text), splice + self.overlap)
+            else:
+                splice = end = len(text)
+            starts = self.borders(text[begin:end])
+            if starts is None:
+                return len(self.sp.encode(text))
+            own = self._owner(starts) + begin
+            aligned = (cut == 0 or cut in own) and (splice == len(text) or splice in own)
+            if not aligned:
+                return len(self.sp.encode(text))
             total += int(np.count_nonzero((own >= cut) & (own < splice)))
-            begin, cut, here, end = back, splice, after, stop
-        return total + int(np.count_nonzero(self._owner(here) + begin >= cut))
+            begin, cut = max(0, splice - self.overlap), splice
+        return total
 
     @staticmethod
     def _owner(starts: np.ndarray) -> np.ndarray:
