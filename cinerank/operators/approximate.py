@@ -1,81 +1,62 @@
-"""Approximate similar items by probing the nearest clusters of the index.
+"""Approximate similar movies from short lists of what movies have most in common.
 
-MLlib k-means with cosine distance partitions the non-zero item vectors into
-about 2 sqrt(N) clusters.  Each seed is compared with the centroids and probes
-its ``probes`` nearest clusters (a third of them by default); only items of those clusters are scored, with
-the same cogrouped block scorer as the exact search.  Work drops from N^2 to
-roughly N^2 * probes / clusters dot products (about a third by default, less
-with explicit settings) while every returned score is exact; a true neighbour is missed only when it sits in a cluster the seed did
-not probe.  Recall is measured against the exact search in the tests.
+Similar movies share at least some of their heaviest features.  So every movie is filed
+under each set of up to ``SHARED`` of its ``HEAVY`` heaviest features, and every such set
+keeps a list of only the movies that consist of it most (the largest part of their
+length).  A seed is compared with the lists of its own sets alone.
 
-Below ``exact_limit`` movies all pairs cost a handful of block products, less
-than fitting the clusters, so the search is then exact (recall 1).
+A movie has at most 41 sets and a list a fixed length, so the work grows with the catalog
+and not with its square, by one method at every size.  Every returned score is exact; a
+true neighbour is missed only when other movies crowd it out of all lists that it shares
+with the seed.  The tests measure recall against the exact search.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators.content import ContentIndex, item_vectors
-from cinerank.operators.similarity import block_of, every_block, packed_arrays, score_blocks, top_n_dot
-
-
-def _dense_array(dim: int):
-    m = F.map_from_arrays("idx", "val")
-    return F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.coalesce(F.element_at(m, i), F.lit(0.0)))
-
-
-# Catalog size up to which scoring all pairs is cheaper than fitting clusters.
-EXACT_LIMIT = 20_000
-
-
-def sparse_rows(index: ContentIndex) -> DataFrame:
-    """One row per movie with sorted feature indices and weights (for k-means)."""
-    packed = index.vectors.groupBy("movie_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("feature").cast("int").alias("f"),
-                                             F.col("weight").cast("double").alias("w")))).alias("_fw"))
-    return packed.select(F.col("movie_id").cast("long").alias("id"), F.col("_fw.f").alias("idx"),
-                         F.col("_fw.w").alias("val"))
-
-
-def approx_similar_items(index: ContentIndex, n: int = 10, *, clusters: int | None = None,
-                         probes: int | None = None, seed: int = 42, query_block: int = 1024,
-                         kmeans_iterations: int = 8, exact_limit: int = EXACT_LIMIT) -> DataFrame:
-    """Up to ``n`` other movies per seed with a positive score (seed_id, rank,
-    movie_id, score rounded to 6 places), searching only probed clusters."""
-    dim = index.num_features
-    nonzero = index.vectors.select("movie_id").distinct()
-    vectors = sparse_rows(index).join(nonzero.select(F.col("movie_id").alias("id")), "id", "left_semi")
-    n_items = vectors.count()
-    spark = index.vectors.sparkSession
-    if n_items == 0:
-        return spark.createDataFrame([], "seed_id BIGINT, rank INT, movie_id BIGINT, score DOUBLE")
-    items = item_vectors(index).where(F.size("idx") > 0)
-    if n_items <= exact_limit:
-        top = top_n_dot(items, items, n, dim=dim, exclude_self=True, positive_only=True)
-        return top.select(F.col("qid").alias("seed_id"), "rank", F.col("item_id").alias("movie_id"),
-                          F.round("score", 6).alias("score"))
-    k = clusters or max(2, int(round(2 * math.sqrt(n_items))))
-    k = min(k, n_items)
-    p = min(k, probes or max(4, int(math.ceil(k / 3))))
-    feats = vectors.withColumn("features", array_to_vector(_dense_array(dim)))
-    model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=kmeans_iterations,
-                   featuresCol="features").fit(feats)
-    assigned = model.transform(feats).select("id", F.col("prediction").cast("int").alias("ib"))
-    # k centroids of dim numbers: a table bounded by the cluster count
-    centroids = packed_arrays(spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "id BIGINT, features ARRAY<DOUBLE>"
-    ))
-    probe = top_n_dot(items, centroids, p, dim=dim).select(F.col("qid").alias("id"), F.col("item_id").cast("int").alias("ib"))
-    qb = max(1, math.ceil(n_items * p / k / query_block))
-    left = items.join(probe, "id").select(block_of("id", qb).alias("qb"), "ib", "id", "idx", "val", F.lit(None).cast("long").alias("banned"))
-    right = items.join(assigned, "id").select(every_block(qb).alias("qb"), "ib", "id", "idx", "val")
-    top = score_blocks(left, right, n, dim=dim, groups=qb * k, exclude_self=True, positive_only=True)
-    return top.select(
-        F.col("qid").alias("seed_id"), "rank", F.col("item_id").alias("movie_id"), F.round("score", 6).alias("score")
-    )
+from cinerank.operators.content import ContentIndex
+from cinerank.operators.ranking import top_n
+from cinerank.operators.similarity import packed_vectors
+from cinerank.session import materialize
+
+HEAVY = 6
+SHARED = 3
+
+
+def feature_sets(vectors: DataFrame) -> DataFrame:
+    """(key, share, id, idx, val): each row of ``vectors`` (id, idx, val) once for every set of
+    its heavy features.  ``key`` names the set, ``share`` is its part of the squared length."""
+    entries = F.transform(F.arrays_zip("idx", "val"), lambda e: F.struct((-e["val"]).alias("w"), e["idx"].alias("f")))
+    choices = [m for m in range(1, 1 << HEAVY) if m.bit_count() <= SHARED]  # a bit for each heavy feature taken
+    possible = F.filter(F.array(*map(F.lit, choices)), lambda m: m < F.pow(F.lit(2), F.size("heavy")))
+    rows = vectors.withColumn("heavy", F.slice(F.array_sort(entries), 1, HEAVY)).withColumn("choice", F.explode(possible))
+    taken = F.filter("heavy", lambda e, i: F.getbit("choice", i) == 1)
+    return rows.withColumn("taken", taken).select(
+        F.xxhash64(F.array_sort(F.transform("taken", lambda e: e["f"]))).alias("key"),
+        F.aggregate("taken", F.lit(0.0), lambda total, e: total + e["w"] * e["w"]).alias("share"), "id", "idx", "val")
+
+
+def scored_pairs(vectors: DataFrame, list_length: int) -> DataFrame:
+    """(seed_id, movie_id, score): every seed with the movies on the lists of its sets, once.
+
+    A list is cut before its rows are shuffled, so a set that many movies have costs no more
+    than others; its many seeds are split by adaptive execution.
+    """
+    sets = feature_sets(vectors)
+    lists = top_n(sets, ["key"], [F.round("share", 9).desc(), F.col("id").asc()], list_length).select(
+        "key", F.col("id").alias("movie_id"), F.map_from_arrays("idx", "val").alias("weights"))
+    seeds = sets.select("key", F.col("id").alias("seed_id"), F.arrays_zip("idx", "val").alias("entries"))
+    score = F.aggregate("entries", F.lit(0.0), lambda total, e: total + e["val"] * F.coalesce(
+        F.element_at("weights", e["idx"]), F.lit(0.0)))
+    return seeds.join(lists, "key").where("seed_id <> movie_id").groupBy("seed_id", "movie_id").agg(F.max(score).alias("score"))
+
+
+def approx_similar_items(index: ContentIndex, n: int = 10, *, list_length: int | None = None) -> DataFrame:
+    """Up to ``n`` other movies per seed with a positive score (seed_id, rank, movie_id, score
+    rounded to 6 places).  Longer lists (by default twice ``n``) find more of the true ones."""
+    vectors = materialize(packed_vectors(index.vectors, "movie_id"), "similar-vectors")
+    pairs = scored_pairs(vectors, list_length or 2 * n).where("score > 0")
+    best = top_n(pairs, ["seed_id"], [F.round("score", 9).desc(), F.col("movie_id").asc()], n)
+    return best.select("seed_id", "rank", "movie_id", F.round("score", 6).alias("score"))

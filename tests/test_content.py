@@ -208,17 +208,27 @@ def test_approx_similar_items_recall(spark, folder):
     index = content.fit_content_index(_catalog(spark, folder), 512)
     index = content.ContentIndex(index.vectors.cache(), index.items.cache(), 512)
     exact = content.similar_items(index, 10).where(F.col("score") > 0).toPandas()
-    approx = approx_similar_items(index, 10, exact_limit=0).toPandas()
+    approx = approx_similar_items(index, 10).toPandas()
     assert (approx.score > 0).all()
     assert not (approx.seed_id == approx.movie_id).any()
     scores = {(r.seed_id, r.movie_id): r.score for r in exact.itertuples()}
     truth = exact.groupby("seed_id").movie_id.apply(set)
     got = approx.groupby("seed_id").movie_id.apply(set)
     recall = np.mean([len(truth[s] & got.get(s, set())) / len(truth[s]) for s in truth.index])
-    assert recall >= 0.9
+    assert recall >= 0.98
     for r in approx.itertuples():
         if (r.seed_id, r.movie_id) in scores:
             assert abs(scores[(r.seed_id, r.movie_id)] - r.score) <= 1e-6
-    small = approx_similar_items(index, 10).toPandas().sort_values(["seed_id", "rank"])
-    assert small[["seed_id", "movie_id"]].values.tolist() == \
-        exact.sort_values(["seed_id", "rank"])[["seed_id", "movie_id"]].values.tolist()
+
+
+def test_approx_search_scores_far_fewer_pairs_than_the_square(spark):
+    from cinerank.operators.approximate import scored_pairs
+    from cinerank.operators.similarity import packed_vectors
+
+    found = []
+    for folder in ("sf0.01", "sf0.1"):
+        vectors = packed_vectors(content.fit_content_index(_catalog(spark, folder), 512).vectors, "movie_id")
+        found.append((vectors.count(), scored_pairs(vectors, 20).count()))
+    (small, few), (large, many) = found
+    growth = large / small
+    assert growth > 5 and many / few < growth**1.5 and many < large**2 / 20
