@@ -103,20 +103,24 @@ def _train_test(split: DataFrame):
     return train, test
 
 
-def weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled precision and recall at 10 of hybrid lists for blend weights 0.1
-    to 0.9, from one ALS fit (10 iterations) and train-only history.  Pools
-    and their normalisation do not depend on the weight, so they are built
-    once and the weights fan out over the normalised pool."""
-    model, index, _, split = _models(spark, data_dir, max_iter=10)
-    train, test = _train_test(split)
-    als_pool, content_pool = candidate_pools(model, index, train, 30)
+def lists_per_weight(als_pool: DataFrame, content_pool: DataFrame) -> DataFrame:
+    """Hybrid top-10 lists for every weight of the sweep.  Pools and their normalisation do
+    not depend on the weight, so the weights fan out over the normalised pool."""
     normed = blend(als_pool.drop("rank"), content_pool.drop("rank"), 0.0)
     weights = F.array(*[F.lit(w) for w in SWEEP_WEIGHTS])
     fanned = normed.select("*", F.explode(weights).alias("weight")).withColumn(
         "hybrid_score", F.col("weight") * F.col("als_score") + (1 - F.col("weight")) * F.col("content_score")
     )
-    lists = top_n(fanned, ["weight", "user_id"], [F.round("hybrid_score", 9).desc(), F.col("item_id").asc()], 10)
+    return top_n(fanned, ["weight", "user_id"], [F.round("hybrid_score", 9).desc(), F.col("item_id").asc()], 10)
+
+
+def weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled precision and recall at 10 of hybrid lists for blend weights 0.1
+    to 0.9, from one ALS fit (10 iterations) and train-only history."""
+    model, index, _, split = _models(spark, data_dir, max_iter=10)
+    train, test = _train_test(split)
+    als_pool, content_pool = candidate_pools(model, index, train, 30)
+    lists = lists_per_weight(als_pool, content_pool)
     metrics = evaluation.precision_recall_at_k(lists, prepare.relevant_items(test), 10, ("weight",))
     grid = spark.createDataFrame([(w,) for w in SWEEP_WEIGHTS], "weight DOUBLE")
     return grid.join(metrics, "weight", "left").select(
@@ -124,6 +128,24 @@ def weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coverage_per_weight(lists: DataFrame, movies: DataFrame) -> DataFrame:
+    """How many of ``movies`` (one row per movie_id) are on at least one of the lists of each weight."""
+    known = movies.select(F.col("movie_id").alias("item_id"))
+    listed = lists.select("weight", "item_id").distinct().join(known, "item_id", "left_semi").groupBy("weight").count()
+    grid = lists.sparkSession.createDataFrame([(w,) for w in SWEEP_WEIGHTS], "weight DOUBLE")
+    catalog_size = F.broadcast(known.agg(F.count(F.lit(1)).alias("n_catalog")))  # a single row
+    found = F.coalesce("count", F.lit(0)).cast("bigint")
+    return grid.join(listed, "weight", "left").crossJoin(catalog_size).select(
+        "weight", "n_catalog", found.alias("n_recommended"), F.try_divide(found, "n_catalog").alias("coverage"))
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of catalog movies on at least one user's hybrid top-10 list, for each blend
+    weight, from one ALS fit.  A low share means that most of the catalog is never shown."""
+    model, index, ratings, _ = _models(spark, data_dir)
+    return coverage_per_weight(lists_per_weight(*candidate_pools(model, index, ratings, 30)), index.items)
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled precision, recall and F1 at 10 of factor-model, content and
     hybrid lists on the same held-out ratings, with train-only history."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import baseline, evaluation, prepare, quality, stats
+from cinerank.operators import baseline, context, evaluation, outcomes, prepare, quality, stats
 from cinerank.plans.sql_common import (
     CATALOG_CTE,
     FIRST_ARRIVAL,
@@ -380,3 +380,35 @@ L AS (SELECT user_id, genres FROM R JOIN C ON item_id = movie_id WHERE rating >=
 T AS (SELECT user_id, count(*) AS n FROM L GROUP BY user_id),
 G AS (SELECT user_id, unnest(genres) AS genre FROM L)
 SELECT user_id, genre, count(*) AS n_liked, count(*) / any_value(n) AS share FROM G JOIN T USING (user_id) GROUP BY 1, 2"""
+
+
+def rating_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with what its user and movie had behind them at that moment."""
+    return context.rating_context(_ratings(spark, data_dir))
+
+
+RATING_CONTEXT_SQL = f"""WITH {VALID_RATINGS_CTE}
+SELECT event_id, user_id, item_id, rating, ts, count(*) OVER u AS n_user, avg(rating) OVER u AS user_mean,
+       count(*) OVER i AS n_item, avg(rating) OVER i AS item_mean, count(*) OVER p AS n_pair, ts - max(ts) OVER u AS idle_s
+FROM R WINDOW u AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+              i AS (PARTITION BY item_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+              p AS (PARTITION BY user_id, item_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+
+def service_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged requests per day, endpoint and outcome."""
+    return outcomes.service_outcomes(read_table(spark, data_dir, "api_requests"), _ratings(spark, data_dir),
+                                     read_table(spark, data_dir, "movies"))
+
+
+SERVICE_OUTCOME_REPORT_SQL = f"""WITH {VALID_RATINGS_CTE}, V AS ({VALIDATE_REQUESTS_SQL}),
+K AS (SELECT user_id FROM R GROUP BY user_id HAVING count(*) >= 2
+      UNION SELECT user_id FROM R WHERE rating >= 3.5 AND item_id IN (SELECT movie_id FROM movies)),
+O AS (SELECT CAST(requested_at AS DATE) AS day, q.endpoint, CASE
+        WHEN q.endpoint NOT IN ('/recommend', '/similar', '/movies', '/health') THEN 'not_found'
+        WHEN V.status = 'invalid' THEN 'invalid'
+        WHEN q.endpoint = '/similar' AND movie_id NOT IN (SELECT movie_id FROM movies) THEN 'not_found'
+        WHEN q.endpoint = '/recommend' AND user_id NOT IN (SELECT user_id FROM K) THEN 'not_found'
+        ELSE 'ok' END AS outcome FROM api_requests q JOIN V USING (request_id))
+SELECT day, endpoint, outcome, count(*) AS n_requests,
+       count(*) / sum(count(*)) OVER (PARTITION BY day, endpoint) AS share FROM O GROUP BY day, endpoint, outcome"""

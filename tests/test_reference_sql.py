@@ -46,6 +46,8 @@ CASES = [
     (rr.precision_recall_at_k, rr.PRECISION_RECALL_AT_K_SQL),
     (rr.rerating_report, rr.RERATING_REPORT_SQL),
     (rr.user_genre_affinity, rr.USER_GENRE_AFFINITY_SQL),
+    (rr.rating_context, rr.RATING_CONTEXT_SQL),
+    (rr.service_outcome_report, rr.SERVICE_OUTCOME_REPORT_SQL),
 ]
 
 
