@@ -76,24 +76,19 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Current rating per user and movie, merged from the rating log in
-    arrival-ordered batches (the middle batch applied twice, which must
-    change nothing).  Batch edges are approximate arrival-time quantiles."""
+    arrival-ordered batches.  Batch edges are approximate arrival-time quantiles."""
     log = read_table(spark, data_dir, "user_ratings")
     root = new_path(spark, "ratings-upsert")
     qs = [i / batches for i in range(1, batches)]
     edges = log.agg(F.percentile_approx(F.unix_micros("arrived_at"), qs, 10_000).alias("e")).first()["e"]
-    bounds = [None] + list(edges) + [None]
-    parts = []
+    bounds = [None, *(edges or []), None]
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.unix_micros("arrived_at") >= lo)
         if hi is not None:
             cond = cond & (F.unix_micros("arrived_at") < hi)
-        parts.append(log.where(cond))
-    order = parts[:2] + [parts[1]] + parts[2:] if len(parts) > 1 else parts
-    for part in order:
-        upsert.merge_rating_events(spark, root, part)
+        upsert.merge_rating_events(spark, root, log.where(cond))
     return upsert.current_pairs(spark, root)
 
 

@@ -3,5 +3,5 @@
 ``ingest`` appends clean, de-duplicated events and rejects with exactly-once
 micro-batches.  ``aggregates`` recomputes the per-movie, per-user and per-window
 statistics that a batch touches from the ingested events and upserts them into
-versioned tables, so late events update rows already written.
+current tables, so late events update rows already written.
 """

@@ -2,7 +2,7 @@
 
 Every micro-batch first goes through ingestion, which writes each valid event
 once.  The groups that its new events touch are then computed afresh from that
-table and replace their old rows in a versioned table.  No event is ever too
+table and replace their old rows in a current table.  No event is ever too
 late, whatever times other events carry, no group's members sit in streaming
 state, and a batch replayed after a failure gives the same version again.
 """
@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.validity import valid_rating_condition
+from cinerank.sources.current_tables import CurrentTable
 from cinerank.streaming import ingest
-from cinerank.streaming.tables import read_current, upsert_version
 
 
 def utc_day(ts: Column) -> Column:
@@ -33,6 +33,10 @@ class RunningAggregate:
     values: Callable[[], list[Column]]
     schema: str
 
+    def table(self, root: str) -> CurrentTable:
+        """Where the stream keeps the aggregate under ``root``."""
+        return CurrentTable(f"{root}/table", tuple(self.keys), self.schema)
+
     def compute(self, events: DataFrame, touched: DataFrame | None = None) -> DataFrame:
         """The aggregate over ``events``, or only for the groups of ``touched`` events."""
         keyed = events.withColumns({f"_{k}": e() for k, e in self.keys.items()})
@@ -74,7 +78,7 @@ def start_aggregate(spark: SparkSession, source: str, root: str, aggregate: Runn
         ingest.ingest_batch(spark, batch, batch_id, f"{root}/events")
         events = ingest.clean_batches(spark, f"{root}/events", batch_id)
         updates = aggregate.compute(events, events.where(F.col("batch_id") == batch_id))
-        upsert_version(spark, f"{root}/table", updates, list(aggregate.keys), batch_id)
+        aggregate.table(root).merge(updates, batch_id + 1)
 
     schema = spark.read.parquet(source).schema
     stream = ingest.rating_stream(spark, source, schema, max_files_per_trigger).where(valid_rating_condition())
@@ -87,7 +91,7 @@ def start_aggregate(spark: SparkSession, source: str, root: str, aggregate: Runn
 
 
 def current(spark: SparkSession, root: str, aggregate: RunningAggregate) -> DataFrame:
-    return read_current(spark, f"{root}/table", aggregate.schema)
+    return aggregate.table(root).read(spark)
 
 
 def top_items_per_day(counts: DataFrame, n: int = 10) -> DataFrame:

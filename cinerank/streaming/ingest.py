@@ -3,9 +3,9 @@
 Each micro-batch collapses copies of an event to the first arrival, splits
 valid events from rejects and drops event ids already written by earlier
 batches.  A copy may arrive any time after the first one, so new ids are compared
-with all ids written so far.  Only the id column is read for that, and the join
-shuffles and spills, so memory does not grow with the log.  Each batch
-writes into its own ``batch_id=`` folder, overwritten on replay, so restarts
+with those of every earlier batch whose range of ids they fall into.  Only the id
+column is read for that, and the join shuffles and spills, so memory does not grow
+with the log.  Each batch writes into its own ``batch_id=`` folder, overwritten on replay, so restarts
 from the checkpoint neither lose nor repeat rows.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.validity import MAX_TS, is_valid_rating
 from cinerank.session import path_exists
+from cinerank.sources.seen_ids import near_ids
 from cinerank.sources.tables import FIRST_ARRIVAL_ORDER
 
 CLEAN_COLUMNS = ["event_id", "user_id", "item_id", "rating", "ts", "arrived_at"]
@@ -60,7 +61,7 @@ def arrival_month(ts):
     return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("int")), "month")
 
 
-def _seen_ids(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+def seen_ids(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
     """Ids of all events, valid or not, that earlier batches wrote."""
     clean, rejects = (_written(spark, f"{out}/{name}", schema).where(F.col("batch_id") < batch_id).select("event_id")
                       for name, schema in (("clean", CLEAN_SCHEMA), ("rejects", REJECT_SCHEMA)))
@@ -74,7 +75,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str)
     firsts = batch.groupBy("event_id").agg(
         F.min_by(F.struct(*cols), F.struct(*FIRST_ARRIVAL_ORDER)).alias("_e")
     ).select("event_id", *[F.col("_e")[c].alias(c) for c in cols])
-    firsts = firsts.join(_seen_ids(spark, out, batch_id), "event_id", "left_anti")
+    if batch_id > 0:
+        firsts = firsts.join(near_ids(seen_ids(spark, out, batch_id), batch), "event_id", "left_anti")
     tagged = firsts.withColumn("reason", reject_reason()).withColumn("arrival_month", arrival_month("arrived_at"))
     tagged = tagged.persist()
     clean = tagged.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "arrival_month")
