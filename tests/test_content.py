@@ -1,10 +1,11 @@
 """Content index and similarity: hashing, TF-IDF, blocked top-n versus brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators import content, features
+from cinerank.operators import content, features, similarity
 from cinerank.operators.similarity import packed_vectors, top_n_dot
 from cinerank.sources.tables import catalog, read_table, valid_ratings
 from tests.conftest import sf_dir
@@ -232,3 +233,30 @@ def test_approx_search_scores_far_fewer_pairs_than_the_square(spark):
     (small, few), (large, many) = found
     growth = large / small
     assert growth > 5 and many / few < growth**1.5 and many < large**2 / 20
+
+
+def test_vectors_are_sent_a_bounded_number_of_times(spark):
+    vectors = lambda n: spark.range(n).selectExpr("id", "sequence(0, 19) as idx")
+    users, movies = 1_000_000, 50_000
+    qb, ib = similarity.block_counts(vectors(users), vectors(movies), 20)
+    assert users * ib + movies * qb < 4 * (users + movies)
+
+
+@pytest.mark.parametrize("dim,positive_only", [(12, False), (90, False), (90, True)])
+def test_best_of_block_over_many_tiles(monkeypatch, dim, positive_only):
+    monkeypatch.setattr(similarity, "TILE", 16)
+    rng = np.random.default_rng(dim)
+    vectors = lambda n: np.round(rng.normal(size=(n, dim)), 1) * (rng.random((n, dim)) < 0.2)
+    queries, items = vectors(50), vectors(200)
+    items[100:] = items[:100]  # ties
+    queries[7] = 0
+    table = lambda m: pa.table({"id": np.arange(len(m)) * 3, "idx": [np.flatnonzero(v).astype(np.int32) for v in m], "val": [v[v != 0] for v in m]})
+    row, column = rng.integers(0, 50, 400), rng.integers(0, 200, 400)
+    banned = pa.table({"id": row * 3, "banned": column * 3})
+    keys = np.round(queries @ items.T, 9)
+    keys[row, column] = -np.inf
+    if positive_only:
+        keys[keys <= 0] = -np.inf
+    want = [(q * 3, i * 3, k + 1) for q in range(50) for k, i in enumerate(np.lexsort((np.arange(200), -keys[q]))[:7]) if keys[q, i] > -np.inf]
+    got = similarity._best_of_block(dim, 7, False, positive_only)(pa.concat_tables([table(queries), banned], promote_options="default"), table(items))
+    assert list(zip(*(got.column(c).to_pylist() for c in ("qid", "item_id", "rank")))) == want
