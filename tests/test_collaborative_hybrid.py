@@ -132,3 +132,12 @@ def test_batch_run_resumes(spark):
     assert first == again
     ev = spark.read.parquet(f"{run_dir}/evaluation").first()
     assert ev["model"] == "als" and ev["n_users"] > 0
+
+
+def test_fit_keeps_few_iterations_on_disk(spark):
+    ratings = spark.range(2000).selectExpr("id % 100 as user_id", "id % 37 as item_id", "1.0 + id % 5 as rating")
+    shuffles = lambda: {f.getName().split("_")[1] for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+        spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()) if f.getName().startswith("shuffle_")}
+    before = shuffles()
+    model = collaborative.fit_als(ratings, rank=2, max_iter=15)
+    assert model.rank == 2 and len(shuffles() - before) <= 6
