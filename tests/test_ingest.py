@@ -11,7 +11,7 @@ from cinerank.operators import upsert
 from cinerank.plans import ingest_jobs
 from cinerank.sources.catalog_files import ingest_catalog_lines, parse_catalog_lines
 from cinerank.sources.rating_files import ingest_rating_lines
-from cinerank.sources.tables import read_table
+from cinerank.sources.tables import first_arrivals, read_table
 from tests.conftest import sf_dir
 
 
@@ -97,3 +97,13 @@ def test_lines_of_a_large_file_are_numbered_by_many_tasks(spark, tmp_path):
     good, bad = read_rating_files(spark, str(tmp_path))
     assert good.where("line_no = user_id").count() == good.count() == 3005 and bad.count() == 0
     assert "row_number" not in good._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_first_arrivals_send_each_field_once(spark):
+    rows = spark.createDataFrame(
+        [(1, 5, 7, 4.0, 100, 20, "web"), (1, 5, 7, 3.0, 100, 10, None), (2, None, 7, 1.0, 90, 5, "ios")],
+        "event_id long, user_id long, item_id long, rating float, ts long, arrived_at long, source string")
+    picked = first_arrivals(rows, ["user_id", "rating"])
+    assert sorted(map(tuple, picked.collect())) == [(1, 5, 3.0), (2, None, 1.0)]
+    sent = next(line for line in picked._jdf.queryExecution().sparkPlan().toString().splitlines() if "partial_" in line)
+    assert sent.count("user_id#") == 1
