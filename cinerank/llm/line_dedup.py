@@ -1,21 +1,16 @@
-"""Removing lines that are near-copies of an earlier line, as an exact similarity join.
+"""Lines that are near-copies of other lines, as an exact similarity join.
 
 A line's set holds its distinct runs of ``shingle`` words (lower case; with fewer
-words, the whole line is its one element).  A line goes when an earlier line,
-by document id and then line number, has a set with a Jaccard similarity of at
-least ``percent`` / 100.  Lines are judged on the input, not on what is left.
+words, the whole line is its one element).  Lines with the same lower-case text are one
+class, and two classes are linked when their sets have a Jaccard similarity of at least
+``percent`` / 100.  A line goes when an earlier line, by document id and then line
+number, has its text or is linked with it.  Lines are judged on the input, not on what
+is left.
 
 Elements are ordered by rarity: their counts over the whole corpus, added up in
-4,096 counters, give each element a rank.  Two similar sets must then share one
-of their first, rarest elements (prefix filter), with enough elements after it
-(positional filter) and sizes near each other (length filter).  What passes is
-verified on the full sets.  Equal sets are one from the start.  Since one earlier
-match is enough, each line first meets only the earliest holder of an element;
-the others come into play for lines that are still without a match.
-
-The join is built from DataFrame functions.  Only the sets themselves are made in
-NumPy, a batch of texts at a time, because array functions take several times as
-long for each word.
+``COUNTERS`` counters, give each element a rank.  Two similar sets must then share one
+of their first, rarest elements (prefix filter), and these with the elements after
+them must be enough (positional filter).  What passes is verified on the full sets.
 
 Lines without words always stay.  Null counts as the empty text.  Rows that
 repeat an id count as one document whose lines come twice; rows without an id
@@ -24,156 +19,103 @@ come first in order.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cinerank.llm import packed_text
 from cinerank.session import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-COUNTERS = 4096
-_HASH_BITS = 51
+COUNTERS = 1 << 14
+_BLANKS = "\t\x0b\f\r "
 
 
-def _elements(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(lines in each text, hash of each element, line of each element)."""
-    data, offsets = packed_text.utf8(texts)
-    breaks = np.flatnonzero(data == 10) + 1
-    in_text = np.diff(np.searchsorted(breaks, offsets, side="right")) + 1
-    begins, ends, first = packed_text.word_bounds(data, np.sort(np.concatenate([offsets, breaks])))
-    words = packed_text.word_hashes(data, begins, ends)
-    starts, line = packed_text.window_starts(first, shingle)
-    short = np.flatnonzero((np.diff(first) > 0) & (np.diff(first) < shingle))
-    stops = np.concatenate([starts + shingle, first[short + 1]])
-    return in_text, packed_text.run_hashes(words, np.concatenate([starts, first[short]]), stops), np.concatenate([line, short])
+def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(doc, line_no, key, words): each line with a hash of its text (null without words) and those of its words."""
+    # The outer form keeps the optimizer from splitting every text a second time in a filter.
+    split = F.posexplode_outer(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n")).alias("line_no", "_line")
+    line = F.btrim("_line", F.lit(_BLANKS))
+    words = F.transform(F.split(line, f"[{_BLANKS}]+"), lambda word: F.hash(word))
+    return docs.select(F.col(doc_id).alias("doc"), split).select(
+        "doc", "line_no", F.when(line != "", F.xxhash64("_line")).alias("key"), words.alias("words"))
 
 
-def _distinct(elements: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's distinct elements, in order, and their lines."""
-    order = np.lexsort((elements, line))
-    elements, line = elements[order], line[order]
-    new = np.ones(len(line), bool)
-    new[1:] = (elements[1:] != elements[:-1]) | (line[1:] != line[:-1])
-    return elements[new], line[new]
+def _elements(shingle: int) -> Column:
+    """A hash of every run of ``words``."""
+    runs = F.slice("words", F.lit(1), F.greatest(F.size("words") - (shingle - 1), F.lit(1)))
+    return F.transform(runs, lambda word, i: F.xxhash64(word, *[F.get("words", i + k) for k in range(1, shingle)]))
 
 
-def _ranks(texts: DataFrame, shingle: int) -> np.ndarray:
-    """The rank by frequency of each counter, in the bits above an element's own."""
+def _counter(element: Column) -> Column:
+    return element.bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
 
-    def count(batches):
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for part in packed_text.bounded_slices(batch, "_text"):
-                total += np.bincount((_elements(part.column("_text"), shingle)[1] % COUNTERS).astype(np.int64), minlength=COUNTERS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS)), pa.array(total)], names=["counter", "n"])
 
+def _ranks(lines: DataFrame, shingle: int) -> Column:
+    """The rank by frequency of each counter, as an array."""
+    counted = lines.select(F.explode_outer(_elements(shingle)).alias("e")).groupBy(_counter(F.col("e")).alias("counter")).count()
     counts = np.zeros(COUNTERS, np.int64)
-    parts = texts.select("_text").mapInArrow(count, "counter bigint, n bigint")
-    for row in parts.groupBy("counter").agg(F.sum("n").alias("n")).collect():  # one row for each counter
-        counts[row["counter"]] = row["n"]
-    ranks = np.empty(COUNTERS, np.uint64)
+    for row in counted.collect():  # one row for each counter
+        if row["counter"] is not None:
+            counts[row["counter"]] = row["count"]
+    ranks = np.empty(COUNTERS, np.int64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(COUNTERS)
-    return ranks << np.uint64(_HASH_BITS)
-
-
-def _line_sets(texts: DataFrame, shingle: int, ranks: np.ndarray, percent: int) -> DataFrame:
-    """A row for each line of ``_text``, with the other columns, ``line_no``, ``key``
-    (a hash of the set, null for an empty one), its size ``n`` and its
-    ``first_elements``, the rarest, as many as the prefix filter needs."""
-    kept = [c for c in texts.columns if c != "_text"]
-    schema = T.StructType([texts.schema[c] for c in kept] + [
-        T.StructField("line_no", T.IntegerType()), T.StructField("key", T.LongType()), T.StructField("n", T.IntegerType()),
-        T.StructField("first_elements", T.ArrayType(T.LongType()))])
-
-    def run(batches):
-        for batch in batches:
-            for part in packed_text.bounded_slices(batch, "_text"):
-                in_text, hashes, line = _elements(part.column("_text"), shingle)
-                ranked = ranks[(hashes % COUNTERS).astype(np.int64)] | (hashes >> np.uint64(64 - _HASH_BITS))
-                elements, line = _distinct(ranked, line)
-                n = np.bincount(line, minlength=in_text.sum())
-                stops = np.cumsum(n)
-                full = np.flatnonzero(n)
-                key = np.zeros(len(n), np.uint64)
-                key[full] = packed_text.run_hashes(elements, (stops - n)[full], stops[full])
-                needed = np.minimum(n, n + 1 - (n * percent + 99) // 100)
-                first = elements[np.arange(len(line)) - (stops - n)[line] < needed[line]]
-                text = np.repeat(np.arange(len(in_text)), in_text)
-                number = np.arange(len(text)) - (np.cumsum(in_text) - in_text)[text]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(c).take(pa.array(text)) for c in kept]
-                    + [pa.array(number, pa.int32()), pa.array(key.view(np.int64), mask=n == 0), pa.array(n, pa.int32()),
-                       pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(needed)), pa.int32()), pa.array(first.view(np.int64)))],
-                    names=schema.names)
-
-    return texts.mapInArrow(run, schema)
-
-
-def _similar(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Lines with a pair (line, earlier) whose full sets are similar enough."""
-
-    def verify(batches):
-        for batch in batches:
-            for part in packed_text.bounded_slices(batch, "_a"):
-                sides = [_distinct(*_elements(part.column(side), shingle)[1:]) for side in ("_a", "_b")]
-                elements, pair = (np.concatenate(both) for both in zip(*sides))
-                order = np.lexsort((elements, pair))
-                elements, pair = elements[order], pair[order]
-                twice = (elements[1:] == elements[:-1]) & (pair[1:] == pair[:-1])
-                common = np.bincount(pair[1:][twice], minlength=part.num_rows)
-                similar = (100 + percent) * common >= percent * np.bincount(pair, minlength=part.num_rows)
-                yield part.select(["line"]).filter(pa.array(similar))
-
-    side = lambda line, name: texts.select(F.col("line").alias(line), F.col("line_text").alias(name))
-    both = pairs.join(side("line", "_a"), "line").join(side("earlier", "_b"), "earlier")
-    return both.select("line", "_a", "_b").mapInArrow(verify, "line bigint").distinct()
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
+
+
+def similar_line_pairs(lines: DataFrame, *, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """(a, b), a < b: the keys of every two linked classes of ``lines`` (key, words)."""
+    lines = lines.where("key is not null")
+    ranks, bits = _ranks(lines, shingle), COUNTERS.bit_length() - 1
+    # The rank comes first, then the bits of the hash that do not tell the counter.
+    ranked = F.transform(_elements(shingle), lambda e: F.shiftleft(F.get(ranks, _counter(e)), 63 - bits).bitwiseOR(
+        F.shiftrightunsigned(e, bits + 1)))
+    needed = F.size("elements") + 1 - F.ceil(F.size("elements") * percent / 100).cast("int")
+    sets = lines.select("key", F.sort_array(F.array_distinct(ranked)).alias("elements"))
+    sets = sets.select("key", F.struct(F.size("elements").alias("n"), F.slice("elements", F.lit(1), needed).alias("first")).alias("set"))
+    distinct = sets.groupBy("key").agg(F.first("set").alias("set"))
+    # Both sides of the join read this one shuffle.
+    holders = distinct.select("key", "set.n", F.posexplode_outer("set.first").alias("place", "element")).select(
+        "element", "key", "n", (F.col("n") - F.col("place")).alias("left")).repartition("element")
+
+    others = holders.select("element", F.col("key").alias("b"), F.col("n").alias("_n"), F.col("left").alias("_left"))
+    # Common elements are the ones met so far and, at most, all that follow the last of these in the shorter rest.
+    met = (holders.join(others, "element").where(F.col("key") < F.col("b")).groupBy(F.col("key").alias("a"), "b")
+           .agg(F.count(F.lit(1)).alias("met"), F.min(F.least("left", "_left")).alias("rest"), F.first(F.col("n") + F.col("_n")).alias("sizes")))
+    pairs = materialize(met.where((100 + percent) * (F.col("met") + F.col("rest") - 1) >= percent * F.col("sizes")).select("a", "b"), "pairs")
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    full = lines.join(wanted, "key").groupBy("key").agg(F.first("words").alias("words"))
+    full = materialize(full.select("key", F.array_distinct(_elements(shingle)).alias("elements")), "sets")
+    side = lambda key, name: full.select(F.col("key").alias(key), F.col("elements").alias(name))
+    common = F.size(F.array_intersect("_a", "_b"))
+    return (pairs.join(side("a", "_a"), "a").join(side("b", "_b"), "b")
+            .where((100 + percent) * common >= percent * (F.size("_a") + F.size("_b"))).select("a", "b"))
 
 
 def find_similar_lines(docs: DataFrame, *, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_lines, removed_lines): numbers, from 0, of each document's lines to remove."""
-    texts = docs.select(F.col(doc_id).alias("doc"), F.lower(text).alias("_text"))
-    ranks = _ranks(texts, shingle)
-    lines = materialize(_line_sets(texts, shingle, ranks, percent), "lines")
-
-    # Equal sets are one line from here on, in the place of the first.  Its number grows with that place.
-    distinct = materialize(
-        lines.where("key is not null").groupBy("key")
-        .agg(F.min(F.struct("doc", "line_no")).alias("at"), F.first("n").alias("n"), F.first("first_elements").alias("first_elements"))
-        .orderBy("at").withColumn("line", F.monotonically_increasing_id()), "distinct-lines")
-    holders = distinct.select("line", "n", F.posexplode("first_elements").alias("place", "element"))
-    shared = materialize(holders.groupBy("element").agg(F.count(F.lit(1)).alias("_c"), F.min("line").alias("_first"))
-                         .where("_c > 1").drop("_c"), "shared")
-    holders = materialize(holders.join(shared, "element").withColumn("left", F.col("n") - F.col("place")).drop("place"), "holders")
-
-    # Lines that share an element are verified from their text, which is smaller than their sets.
-    # The outer form keeps the optimizer from splitting every text a second time in a filter.
-    wanted = distinct.join(holders.select("line").distinct(), "line").select("line", F.col("key").alias("_key"), "at.*")
-    text_of = texts.select(F.col("doc").alias("_doc"), F.posexplode_outer(F.split("_text", "\n")).alias("_no", "_text"))
-    text_of = text_of.join(wanted, F.col("_doc").eqNullSafe(F.col("doc")) & (F.col("_no") == F.col("line_no")))
-    # Rows that repeat an id can hold other texts: the key tells which one is meant.
-    text_of = _line_sets(text_of.select("line", "_key", "_text", F.col("_text").alias("line_text")), shingle, ranks, percent)
-    text_of = materialize(text_of.where("key = _key").select("line", "line_text").dropDuplicates(["line"]), "line-texts")
-
-    earlier = holders.select("element", F.col("line").alias("earlier"), F.col("n").alias("_n"), F.col("left").alias("_left"),
-                             (F.col("line") == F.col("_first")).alias("_is_first"))
-    enough = (100 + percent) * F.least("left", "_left") >= percent * (F.col("n") + F.col("_n"))
-    meet = lambda a, b: a.join(b, "element").where((F.col("earlier") < F.col("line")) & enough).select("line", "earlier").distinct()
-    matched = materialize(_similar(meet(holders, earlier.where("_is_first")), text_of, shingle, percent), "matched")
-    rest = _similar(meet(holders.join(matched, "line", "left_anti"), earlier.where("not _is_first")), text_of, shingle, percent)
-    matched = matched.unionByName(rest).withColumn("_matched", F.lit(True))
-
-    firsts = materialize(distinct.select("key", "at", "line").join(matched, "line", "left").drop("line"), "first-lines")
-    gone = F.coalesce("_matched", F.lit(False)) | (F.col("at") != F.struct("doc", "line_no"))
-    return (lines.select("doc", "line_no", "key").join(firsts, "key", "left")
+    """(doc_id, n_lines, removed_lines, similar_lines) for each document.
+
+    ``removed_lines`` holds the numbers, from 0, of the lines to remove.  ``similar_lines``
+    has an entry for each line with a copy or a link: its ``line_no``, its ``class_id``, the
+    same for all copies, and ``n_links``, the number of other classes linked with it.
+    """
+    lines = materialize(_lines(docs, doc_id, text), "lines")
+    pairs = materialize(similar_line_pairs(lines, shingle=shingle, percent=percent), "links")
+    place = F.struct("doc", "line_no")
+    classes = materialize(lines.where("key is not null").groupBy("key").agg(F.min(place).alias("at"), F.count(F.lit(1)).alias("copies")), "classes")
+
+    # Rows that repeat an id can hold two classes at one place: the key decides which is earlier.
+    ends = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = (ends.join(classes.withColumnRenamed("key", "b"), "b").groupBy(F.col("a").alias("key"))
+             .agg(F.count(F.lit(1)).alias("n_links"), F.min(F.struct("at", "b")).alias("earliest")))
+    similar = classes.join(links, "key", "left").where("copies > 1 or n_links > 0").select(
+        "key", "at", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce(F.col("earliest") < F.struct("at", F.col("key").alias("b")), F.lit(False)).alias("_later"))
+    gone = F.col("_later") | (F.col("at") != place)
+    entry = F.struct("line_no", F.col("key").alias("class_id"), "n_links")
+    return (lines.select("doc", "line_no", "key").join(materialize(similar, "similar"), "key", "left")
             .groupBy(F.col("doc").alias(doc_id))
-            .agg(F.count(F.lit(1)).alias("n_lines"), F.sort_array(F.collect_list(F.when(gone, F.col("line_no")))).alias("removed_lines")))
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.sort_array(F.collect_list(F.when(gone, F.col("line_no")))).alias("removed_lines"),
+                 F.sort_array(F.collect_list(F.when(F.col("at").isNotNull(), entry))).alias("similar_lines")))
 
 
 def remove_similar_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:

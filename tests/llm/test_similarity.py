@@ -92,6 +92,28 @@ def test_lines_of_repeated_and_missing_ids(spark):
         None: (2, []), 1: (2, []), 2: (1, [0]), 3: (2, [1]), 4: (3, [0])}
 
 
+def test_every_link_between_lines(docs, texts):
+    """Classes of equal lines, and for each the number of all classes similar to it, against all pairs."""
+    sets, at = {}, defaultdict(list)
+    for i, x in texts:
+        for number, line in enumerate((x or "").lower().split("\n")):
+            tokens = [w for w in re.split(r"[\t\x0b\f\r ]+", line) if w]
+            if tokens:
+                sets[line] = shingles(tokens, 5)
+                at[line].append((i, number))
+    links = Counter()
+    for a, b in itertools.combinations(sets, 2):
+        if 180 * len(sets[a] & sets[b]) >= 80 * (len(sets[a]) + len(sets[b])):
+            links.update((a, b))
+    want = {place: (at[line][0], links[line]) for line in sets for place in at[line] if links[line] or len(at[line]) > 1}
+    got = {(r.doc_id, s.line_no): s for r in line_dedup.find_similar_lines(docs).collect() for s in r.similar_lines}
+    first = {}
+    for place in sorted(got):
+        first.setdefault(got[place].class_id, place)
+    assert {place: (first[s.class_id], s.n_links) for place, s in got.items()} == want
+    assert max(links.values()) > 2
+
+
 def test_benchmark_passages(spark, docs):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon"
     changed = item.replace("delta", "DELTA,").replace("kappa", "other").split()
