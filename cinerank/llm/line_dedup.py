@@ -82,7 +82,8 @@ def similar_line_pairs(lines: DataFrame, *, shingle: int = 5, percent: int = 80)
            .agg(F.count(F.lit(1)).alias("met"), F.min(F.least("left", "_left")).alias("rest"), F.first(F.col("n") + F.col("_n")).alias("sizes")))
     pairs = materialize(met.where((100 + percent) * (F.col("met") + F.col("rest") - 1) >= percent * F.col("sizes")).select("a", "b"), "pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    # Written first: while they are few, Spark broadcasts them and does not shuffle all lines' words.
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "wanted")
     full = lines.join(wanted, "key").groupBy("key").agg(F.first("words").alias("words"))
     full = materialize(full.select("key", F.array_distinct(_elements(shingle)).alias("elements")), "sets")
     side = lambda key, name: full.select(F.col("key").alias(key), F.col("elements").alias(name))
