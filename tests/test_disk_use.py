@@ -47,3 +47,17 @@ def test_candidate_pools_are_written(spark):
         assert "Exchange" not in plan and "Python" not in plan and "Arrow" not in plan
     titled = content.content_recommend(ratings, index, 5).selectExpr("user_id", "rank", "movie_id", "score")
     assert sorted(map(tuple, pools[1].collect())) == sorted(map(tuple, titled.collect()))
+
+
+def test_fitting_keeps_the_files_of_one_iteration(spark):
+    ratings = spark.createDataFrame(
+        [(u, i, float(1 + (u * i) % 5)) for u in range(1, 13) for i in range(1, 9) if (u + i) % 3], "user_id long, item_id long, rating double")
+    before = shuffle_files(spark)
+    model = collaborative.fit_als(ratings, rank=3, max_iter=6)
+    for _ in range(20):
+        spark.sparkContext._jvm.System.gc()
+        if (kept := len({f.split("_")[1] for f in shuffle_files(spark) - before})) < 7:
+            break
+        time.sleep(0.3)
+    assert kept < 7  # two iterations leave seven shuffles, one leaves five
+    assert model.userFactors.count() == 12
