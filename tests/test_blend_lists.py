@@ -44,3 +44,9 @@ def test_lists_and_coverage_per_weight(spark):
         assert (r.n_catalog, r.n_recommended, r.coverage) == (100, n, pytest.approx(n / 100))
     nothing = coverage_per_weight(lists.limit(0), movies.limit(0)).collect()
     assert [tuple(r)[1:] for r in nothing] == [(0, 0, None)] * len(SWEEP_WEIGHTS)
+
+
+def test_each_weight_sorts_the_pool_by_itself(spark):
+    pool = lambda name: spark.createDataFrame([(1, 1, 2, 0.5)], f"user_id BIGINT, rank INT, item_id BIGINT, {name} DOUBLE")
+    plan = lists_per_weight(pool("als"), pool("content"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan  # no sort of a copy of the pool for every weight
