@@ -6,7 +6,10 @@ import time
 from pyspark.sql import functions as F
 
 from cinerank.operators import collaborative, content, hybrid
+from cinerank.plans.collaborative_jobs import ratings_and_split
 from cinerank.session import SHUFFLE_CLEANUP, materialize
+from cinerank.sources.tables import read_table, valid_ratings
+from tests.conftest import sf_dir
 
 
 def shuffle_files(spark) -> set[str]:
@@ -61,3 +64,10 @@ def test_fitting_keeps_the_files_of_one_iteration(spark):
         time.sleep(0.3)
     assert kept < 7  # two iterations leave seven shuffles, one leaves five
     assert model.userFactors.count() == 12
+
+
+def test_ratings_and_split_share_one_table(spark):
+    ratings, split = ratings_and_split(spark, sf_dir("sf0.001"))
+    assert set(ratings.inputFiles()) == set(split.inputFiles())
+    want = valid_ratings(read_table(spark, sf_dir("sf0.001"), "user_ratings"))
+    assert ratings.schema == want.schema and sorted(ratings.collect()) == sorted(want.collect())
